@@ -1,0 +1,3 @@
+SELECT segment, product_interaction, count(DISTINCT user_id) AS n_users
+FROM {non_buyers}
+GROUP BY segment, product_interaction

@@ -1,0 +1,6 @@
+SELECT s.user_id, h.country, s.vertical, s.search
+FROM {unified_searches} s
+INNER JOIN {cohort_users} u ON s.user_id = u.user_id
+LEFT JOIN {session_headers} h
+  ON s.visitor_id = h.visitor_id AND s.visit_id = h.visit_id
+ AND s.platform = h.platform AND s.date = h.date

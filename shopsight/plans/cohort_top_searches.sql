@@ -1,0 +1,12 @@
+SELECT vertical, rank, search, n_searches
+FROM (
+  SELECT vertical, search, n_searches,
+         CAST(row_number() OVER (PARTITION BY vertical ORDER BY n_searches DESC, search ASC) AS INTEGER) AS rank
+  FROM (
+    SELECT vertical, search, count(*) AS n_searches
+    FROM {cohort_searches}
+    WHERE search IS NOT NULL
+    GROUP BY vertical, search
+  )
+)
+WHERE rank <= 20

@@ -1,0 +1 @@
+SELECT DISTINCT user_id FROM {non_buyers} WHERE product_interaction = 1

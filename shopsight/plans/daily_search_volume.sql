@@ -1,0 +1,4 @@
+SELECT date, vertical, count(*) AS n_searches,
+       count(DISTINCT (visitor_id, visit_id, platform, date)) AS n_sessions
+FROM {unified_searches}
+GROUP BY date, vertical

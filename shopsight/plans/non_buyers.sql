@@ -1,0 +1,6 @@
+SELECT *,
+       CASE WHEN searched > 0 OR product_clicked_dummy > 0 OR product_choice_opened_dummy > 0
+            THEN 1 ELSE 0 END AS product_interaction
+FROM {user_segments}
+WHERE segment IN ('Y_Food_&_N_QC', 'N_Food_&_N_QC')
+  AND add_to_cart_dummy = 0 AND cart_clicked_dummy = 0 AND checkout_loaded_dummy = 0

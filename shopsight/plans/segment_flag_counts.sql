@@ -1,0 +1,12 @@
+SELECT segment, count(*) AS n_rows,
+       count(*) FILTER (WHERE shop_list_dummy = 1) AS n_shop_list,
+       count(*) FILTER (WHERE shop_details_dummy = 1) AS n_shop_details,
+       count(*) FILTER (WHERE searched = 1) AS n_searched,
+       count(*) FILTER (WHERE product_clicked_dummy = 1) AS n_product_clicked,
+       count(*) FILTER (WHERE product_choice_opened_dummy = 1) AS n_product_choice_opened,
+       count(*) FILTER (WHERE add_to_cart_dummy = 1) AS n_add_to_cart,
+       count(*) FILTER (WHERE cart_clicked_dummy = 1) AS n_cart_clicked,
+       count(*) FILTER (WHERE checkout_loaded_dummy = 1) AS n_checkout_loaded,
+       count(*) FILTER (WHERE transaction_dummy = 1) AS n_transaction
+FROM {user_segments}
+GROUP BY segment

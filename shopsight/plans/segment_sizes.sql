@@ -1,0 +1,3 @@
+SELECT segment, country, count(DISTINCT user_id) AS n_users, count(*) AS n_rows
+FROM {user_segments}
+GROUP BY segment, country

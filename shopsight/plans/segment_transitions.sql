@@ -1,0 +1,9 @@
+WITH sep AS (
+  SELECT user_id, max(segment) AS segment FROM {user_segments@2022-09-01@2022-09-30} GROUP BY user_id
+), oct AS (
+  SELECT user_id, max(segment) AS segment FROM {user_segments@2022-10-01@2022-10-31} GROUP BY user_id
+)
+SELECT sep.segment AS from_segment, oct.segment AS to_segment,
+       count(DISTINCT coalesce(sep.user_id, oct.user_id)) AS n_users
+FROM sep FULL OUTER JOIN oct ON sep.user_id = oct.user_id
+GROUP BY from_segment, to_segment

@@ -1,0 +1,3 @@
+SELECT date, visitor_id, visit_id, platform, user_id, vertical, search FROM {menu_search_verticals}
+UNION ALL
+SELECT date, visitor_id, visit_id, platform, user_id, vertical, search FROM {nested_search_users}
