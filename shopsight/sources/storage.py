@@ -26,12 +26,13 @@ WORK_DIR_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored results and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs that store results need
-    it set, since a machine-local folder would not survive losing a node.
+    It is the cluster's ``spark.checkpoint.dir``. When the session names none,
+    results go under the session's warehouse folder, which is shared storage
+    on a cluster as well; never a machine-local temporary folder.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        raise RuntimeError(f"{WORK_DIR_CONF} is not set; stored results need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopsight_work"
     return root.rstrip("/")
 
 
