@@ -1,0 +1,4 @@
+SELECT vertical, term, count(*) AS n_searches, count(DISTINCT user_id) AS n_users
+FROM (SELECT user_id, vertical, {clean:search} AS term FROM {cohort_searches} WHERE search IS NOT NULL)
+WHERE term <> ''
+GROUP BY vertical, term
