@@ -77,25 +77,38 @@ def past_order_flags(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW)
     )
 
 
-def order_history(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Four order-history flags per account from one scan and one aggregation.
+def qualifying_order(window: AnalysisWindow = DEFAULT_WINDOW):
+    """Orders that feed the history flags: retail in the window or grocery before it."""
+    return _is_window_order(window) | _is_past_order(window)
+
 
-    Window and earlier orders are read together; each row contributes to the
-    flags of its side only, and an account without rows on a side gets 0 there.
-    Orders after the window are pruned at the scan.
+def history_flags(window: AnalysisWindow = DEFAULT_WINDOW) -> list:
+    """The four per-account flag aggregates over qualifying orders.
+
+    Each row contributes to the flags of its own side only; all four are
+    maxima, so repeated rows and re-delivered orders change nothing.
     """
     in_w = _is_window_order(window)
     past = _is_past_order(window)
+    return [
+        F.max(flag(in_w & any_above_zero(_counters(FOOD_LINES)))).alias("has_food"),
+        F.max(flag(in_w & any_above_zero(_counters(GROCERY_LINES)))).alias("has_qc"),
+        F.max(flag(past & any_above_zero(_counters(GROCERY_LINES)))).alias("had_qc"),
+        F.max(flag(past & any_above_zero(_counters(["market"])))).alias("had_market"),
+    ]
+
+
+def order_history(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Four order-history flags per account from one scan and one aggregation.
+
+    Window and earlier orders are read together and an account without rows
+    on a side gets 0 there. Orders after the window are pruned at the scan.
+    """
     return (
         orders.where(F.col("date") <= F.lit(window.end))
-        .where(in_w | past)
+        .where(qualifying_order(window))
         .groupBy("user_id")
-        .agg(
-            F.max(flag(in_w & any_above_zero(_counters(FOOD_LINES)))).alias("has_food"),
-            F.max(flag(in_w & any_above_zero(_counters(GROCERY_LINES)))).alias("has_qc"),
-            F.max(flag(past & any_above_zero(_counters(GROCERY_LINES)))).alias("had_qc"),
-            F.max(flag(past & any_above_zero(_counters(["market"])))).alias("had_market"),
-        )
+        .agg(*history_flags(window))
     )
 
 

@@ -56,6 +56,24 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists, so a commit is written once."""
+    fs, jpath = _filesystem(spark, path)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _filesystem(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _filesystem(spark, folder)
     if not fs.exists(jpath):
