@@ -149,9 +149,13 @@ def export_corpus(df: DataFrame, root: str, name: str = "corpus", column: str =
 
 
 def read_corpus(spark: SparkSession, root: str, name: str = "corpus", column: str = "text") -> DataFrame:
-    """Read the current corpus export back; quoted empty texts stay empty strings."""
+    """Read the current corpus export back; quoted empty texts stay empty strings.
+
+    The export writes no NULL, so the NULL marker is set to a character that
+    cannot occur in cleaned text, and an empty field reads as the empty text.
+    """
     return VersionedTable(root, name).read(
-        spark, fmt="csv", schema=f"{column} string", header="true", emptyValue=""
+        spark, fmt="csv", schema=f"{column} string", header="true", emptyValue="", nullValue="\u0000"
     )
 
 
