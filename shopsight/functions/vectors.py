@@ -26,10 +26,14 @@ def norm(v: str | Column) -> Column:
 
 
 def unit(v: str | Column) -> Column:
-    """The vector divided by its length (as doubles); a zero vector stays zero."""
+    """The vector divided by its length (as doubles); a zero vector stays zero.
+
+    The length is computed once per row, outside any lambda, and then paired
+    element-wise with the vector, so the cost stays linear in the width.
+    """
     v = col_of(v)
-    n = norm(v)
-    return F.transform(v, lambda x: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
+    lengths = F.array_repeat(norm(v), F.size(v))
+    return F.zip_with(v, lengths, lambda x, n: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
 
 
 def is_zero(v: str | Column) -> Column:

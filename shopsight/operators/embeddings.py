@@ -84,15 +84,22 @@ def subword_vectors(words: DataFrame, word_vectors: DataFrame, dim: int) -> Data
     return known.unionByName(unknown_out)
 
 
-def query_vectors(texts: DataFrame, word_vectors: DataFrame, dim: int, column: str = "search") -> DataFrame:
+def query_vectors(
+    texts: DataFrame, word_vectors: DataFrame, dim: int, column: str = "search", stage=None
+) -> DataFrame:
     """One vector per distinct text as typed, through subword vectors.
 
     Each token takes its subword vector scaled to unit length; zero vectors
-    are skipped and not counted; no token left gives zeros.
+    are skipped and not counted; no token left gives zeros. ``stage``, when
+    given, stores the per-word table and returns it read back, which cuts the
+    lineage between the two halves of the job.
     """
     distinct = texts.where(F.col(column).isNotNull()).select(column).distinct()
     words = distinct.select(F.explode(tokens(column)).alias("word")).distinct()
-    return text_vectors(distinct, subword_vectors(words, word_vectors, dim), dim, column)
+    per_word = subword_vectors(words, word_vectors, dim)
+    if stage is not None:
+        per_word = stage(per_word, "subword_vectors")
+    return text_vectors(distinct, per_word, dim, column)
 
 
 def representative_rows(rows: DataFrame, key: str, order: list[str], keep: list[str]) -> DataFrame:

@@ -35,6 +35,18 @@ LEARNED_DIM = 100
 NEIGHBOURS = 10
 
 
+def stager(spark: SparkSession, job: str):
+    """Stores intermediate tables of one run under its work folder and reads them back."""
+    folder = run_folder(spark, job)
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
+
+
 # ---------------------------------------------------------------- catalogue
 
 
@@ -150,14 +162,17 @@ def approximate_neighbours(indexed: DataFrame, k: int = NEIGHBOURS, index: Simil
     return _per_product(indexed, by_text), index
 
 
-def nearest_items(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
+def _staged_index_rows(spark, root, country_id, job: str) -> DataFrame:
     indexed, _ = _stand_in_index_rows(spark, root, country_id)
-    return exact_neighbours(indexed, k)
+    return stager(spark, job)(indexed, "indexed_products")
+
+
+def nearest_items(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
+    return exact_neighbours(_staged_index_rows(spark, root, country_id, "nearest_items"), k)
 
 
 def nearest_items_ann(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    indexed, _ = _stand_in_index_rows(spark, root, country_id)
-    return approximate_neighbours(indexed, k)[0]
+    return approximate_neighbours(_staged_index_rows(spark, root, country_id, "nearest_items_ann"), k)[0]
 
 
 def describe(neighbours: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -169,14 +184,14 @@ def describe(neighbours: DataFrame, indexed: DataFrame) -> DataFrame:
 
 
 def describe_neighbours(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    indexed, _ = _stand_in_index_rows(spark, root, country_id)
+    indexed = _staged_index_rows(spark, root, country_id, "describe_neighbours")
     return describe(exact_neighbours(indexed, k), indexed)
 
 
 def similarity_index(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     """Build the angular index over stand-in product vectors, store it, and
     return the stored bucket table (one row per text and hash cell) read back."""
-    indexed, _ = _stand_in_index_rows(spark, root, country_id)
+    indexed = _staged_index_rows(spark, root, country_id, "similarity_index")
     item_texts, item_ids = _text_tables(indexed, NEIGHBOURS)
     path = run_folder(spark, "similarity_index")
     SimilarityIndex.build(item_texts, item_ids).save(path)
@@ -203,7 +218,8 @@ def subword_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFr
 
 
 def query_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
-    return emb.query_vectors(search_texts(spark, root), stand_in_word_vectors(spark, root, country_id), STAND_IN_DIM)
+    words = stand_in_word_vectors(spark, root, country_id)
+    return emb.query_vectors(search_texts(spark, root), words, STAND_IN_DIM, stage=stager(spark, "query_vectors"))
 
 
 def match_searches(queries: DataFrame, indexed: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -214,9 +230,10 @@ def match_searches(queries: DataFrame, indexed: DataFrame, k: int = NEIGHBOURS)
 
 
 def search_product_matches(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
+    stage = stager(spark, "search_product_matches")
     indexed, words = _stand_in_index_rows(spark, root, country_id)
-    queries = emb.query_vectors(search_texts(spark, root), words, STAND_IN_DIM)
-    return match_searches(queries, indexed, k)
+    queries = emb.query_vectors(search_texts(spark, root), words, STAND_IN_DIM, stage=stage)
+    return match_searches(stage(queries, "query_vectors"), stage(indexed, "indexed_products"), k)
 
 
 def word_vectors_roundtrip(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
@@ -236,13 +253,15 @@ def train_word_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> Dat
     return VersionedTable(store, "word_vectors").read(spark)
 
 
-def learned_product_vectors(prepared: DataFrame, word_vectors: DataFrame, dim: int = LEARNED_DIM) -> DataFrame:
+def learned_product_vectors(
+    prepared: DataFrame, word_vectors: DataFrame, dim: int = LEARNED_DIM, stage=None
+) -> DataFrame:
     """Indexed products with their learned vector (subword-backed mean of unit words)."""
     rows = prepared.withColumn("text", clean_expr("product_name"))
     picked = emb.representative_rows(
         rows, "numeric_id", ["text", "product_name", "product_id", "category"], []
     )
-    vectors = emb.query_vectors(picked.select(F.col("text").alias("search")), word_vectors, dim)
+    vectors = emb.query_vectors(picked.select(F.col("text").alias("search")), word_vectors, dim, stage=stage)
     return picked.join(vectors.withColumnRenamed("search", "text"), "text", "left").select(
         "numeric_id", "text", "product_name", "product_id", "category",
         F.coalesce("vector", F.array_repeat(F.lit(0.0), dim)).alias("vector"),
@@ -259,7 +278,7 @@ def _learned(spark, root, country_id, store: str):
 def product_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     store = run_folder(spark, "product_vectors")
     prepared, words = _learned(spark, root, country_id, store)
-    vectors = learned_product_vectors(prepared, words).select(
+    vectors = learned_product_vectors(prepared, words, stage=stager(spark, "product_vectors_stage")).select(
         F.col("numeric_id").alias("product_id"), "text", F.col("vector").cast("array<float>").alias("vector")
     )
     replace_table(vectors, store, "product_vectors")
@@ -285,7 +304,8 @@ def similar_products(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int =
     export_corpus(corpus, store)
     replace_table(_train(corpus), store, "word_vectors")
     words = VersionedTable(store, "word_vectors").read(spark)
-    replace_table(learned_product_vectors(prepared, words), store, "product_vectors")
+    stage = stager(spark, "similar_products_stage")
+    replace_table(learned_product_vectors(prepared, words, stage=stage), store, "product_vectors")
     indexed = VersionedTable(store, "product_vectors").read(spark).where(~is_zero("vector"))
     item_texts, item_ids = _text_tables(indexed, k)
     index_path = SimilarityIndex.build(item_texts, item_ids).save(f"{store}/similarity_index")
@@ -301,8 +321,10 @@ def cohort_search_products(
     from shopsight.plans.marketplace import _cohort_search_rows
 
     store = run_folder(spark, "cohort_search_products")
+    products = stager(spark, "cohort_search_products_catalogue")
+    probes = stager(spark, "cohort_search_products_searches")
     prepared, words = _learned(spark, root, country_id, store)
-    indexed = learned_product_vectors(prepared, words).where(~is_zero("vector"))
-    searches = _cohort_search_rows(spark, root, window).select("search")
-    queries = emb.query_vectors(searches, words, LEARNED_DIM)
+    indexed = products(learned_product_vectors(prepared, words, stage=products).where(~is_zero("vector")), "indexed")
+    searches = probes(_cohort_search_rows(spark, root, window).select("search"), "cohort_searches")
+    queries = probes(emb.query_vectors(searches, words, LEARNED_DIM, stage=probes), "query_vectors")
     return match_searches(queries, indexed, k)

@@ -46,4 +46,5 @@ def test_top_searches_limits_before_the_shuffle(spark):
     df = marketplace.cohort_top_searches(spark, ROOT)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "rank" in plan
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
