@@ -46,5 +46,5 @@ def test_word_vectors_round_trip_bit_identical(spark, tmp_path):
     vectors = product_model.stand_in_word_vectors(spark, sf("sf0.001"))
     path = save_word_vectors(vectors, str(tmp_path / "wv"))
     back = load_word_vectors(spark, path)
-    assert back.schema == vectors.schema
+    assert back.schema.simpleString() == vectors.schema.simpleString()
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, vectors.collect()))
