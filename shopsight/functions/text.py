@@ -100,8 +100,8 @@ def clean_text(c: str | Column, max_replacements: int | None = None) -> Column:
     digits; 6. lower case; 7. strip outer white space.
 
     ``max_replacements`` caps steps 1, 3 and 4 at that many replacements each,
-    which reproduces the original notebook (it passed 32 there); the default is
-    no cap.
+    leftmost first. A cap of 32 reproduces cleaning code that passed the regex
+    flag value 32 where a replacement count belongs; the default is no cap.
     """
     out = F.coalesce(col_of(c), F.lit(""))
     out = _replace_first(out, "\n", " ", max_replacements)
