@@ -16,6 +16,7 @@ from shopsight.config import (
     AnalysisWindow,
 )
 from shopsight.functions.codes import any_above_zero, before_window, flag, in_window, type_allowed
+from shopsight.sources.storage import reliable_checkpoint
 
 ORDER_FLAGS = ("has_food", "has_qc", "had_qc", "had_market")
 
@@ -112,22 +113,48 @@ def order_history(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) ->
     )
 
 
-def order_sequence(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+def order_sequence(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, partitions: int | None = None) -> DataFrame:
     """Window orders numbered per account, with days since the previous order.
 
     Ordered by order time, ties broken by order id; the latency is 0 for the
     first order and counts calendar days between the order days.
+
+    The numbering never puts one account in one task. Orders are range
+    partitioned on (account, time, id), so a heavy account spans several
+    partitions in order; each (partition, account) piece is numbered locally,
+    and a small summary of the pieces (their row counts and last order day)
+    gives every piece its offset and the day of the order just before it.
+    The pieces are checkpointed once, so both uses see the same partition ids.
     """
-    w = Window.partitionBy("user_id").orderBy("ordered_at", "order_id")
-    day = F.to_date("ordered_at")
-    return (
+    spark = orders.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = ["user_id", "ordered_at", "order_id"]
+    rows = reliable_checkpoint(
         window_orders(orders, window)
         .select("user_id", "order_id", "ordered_at", "business_type_id")
-        .withColumn("order_count", F.row_number().over(w))
-        .withColumn(
-            "purchase_latency",
-            F.datediff(day, F.coalesce(F.lag(day).over(w), day)).cast("int"),
-        )
+        .repartitionByRange(n, *ordered)
+        .withColumn("_piece", F.spark_partition_id())
+        .withColumn("_day", F.to_date("ordered_at"))
+    )
+    local = Window.partitionBy("_piece", "user_id").orderBy("ordered_at", "order_id")
+    numbered = rows.withColumn("_n", F.row_number().over(local)).withColumn("_prev", F.lag("_day").over(local))
+    pieces = numbered.groupBy("user_id", "_piece").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max_by("_day", F.struct("ordered_at", "order_id")).alias("_last")
+    )
+    by_piece = Window.partitionBy("user_id").orderBy("_piece")
+    offsets = pieces.select(
+        "user_id",
+        "_piece",
+        F.coalesce(F.sum("_rows").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(by_piece).alias("_before"),
+    )
+    return numbered.join(offsets, ["user_id", "_piece"], "inner").select(
+        "user_id",
+        "order_id",
+        "ordered_at",
+        "business_type_id",
+        (F.col("_offset") + F.col("_n")).cast("int").alias("order_count"),
+        F.datediff("_day", F.coalesce("_prev", "_before", "_day")).cast("int").alias("purchase_latency"),
     )
 
 

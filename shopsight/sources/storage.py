@@ -36,6 +36,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise df in the shared checkpoint folder and cut its lineage.
+
+    Used where two branches of one plan must see the very same rows, for
+    example partition ids assigned after a range shuffle.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/shopsight/{job}/{_new_version()}"

@@ -74,3 +74,28 @@ def test_duplicated_orders_and_users_change_nothing(spark, tmp_path):
     assert sorted(marketplace.user_segments(spark, root).collect()) == sorted(
         marketplace.user_segments(spark, base).collect()
     )
+
+
+def test_order_sequence_splits_a_heavy_account(spark):
+    # made-up orders: account 7 holds most of them, spread over many days with same-day ties
+    rows = []
+    for i in range(300):
+        day = dt.date(2022, 9, 1) + dt.timedelta(days=i % 50)
+        rows.append(scenario._order(1000 + i, 7, "market", 2, day=day, at=dt.datetime(day.year, day.month, day.day, 9)))
+    for user in (8, 9):
+        for i in range(20):
+            day = dt.date(2022, 9, 3) + dt.timedelta(days=2 * i)
+            rows.append(scenario._order(user * 100000 + i, user, "market", 2, day=day))
+    orders = spark.createDataFrame(rows, scenario.INPUT_SCHEMAS["customer_orders"])
+    from shopsight.operators.orders import order_sequence
+
+    got = {r.order_id: (r.order_count, r.purchase_latency) for r in order_sequence(orders, partitions=6).collect()}
+    pdf = orders.select("user_id", "order_id", "ordered_at").toPandas().sort_values(["user_id", "ordered_at", "order_id"])
+    expected = {}
+    for _, group in pdf.groupby("user_id"):
+        previous = None
+        for position, (_, row) in enumerate(group.iterrows(), start=1):
+            day = row.ordered_at.date()
+            expected[row.order_id] = (position, 0 if previous is None else (day - previous).days)
+            previous = day
+    assert got == expected
