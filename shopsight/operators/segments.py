@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopsight.config import (
     BUYING_FLAGS,
     DEFAULT_WINDOW,
-    FUNNEL_FLAGS,
     INTEREST_FLAGS,
     NON_BUYER_SEGMENTS,
     ROLLUP_FLAGS,

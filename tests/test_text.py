@@ -1,8 +1,6 @@
 """Cleaning, accent folding and id parsing on hand-written cases."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from shopsight.functions.text import clean_text, fold_accents, full_text, numeric_id
 
 CLEAN_CASES = [
@@ -73,4 +71,3 @@ def test_cleaning_stays_in_generated_code(spark):
     df = spark.createDataFrame([("Pan",)], "s string").select(clean_text("s").alias("c"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
