@@ -148,6 +148,13 @@ def extract_cohort_searches(spark, root, store: str, window: AnalysisWindow = DE
     return replace_table(cohort_searches_from(spark, root, segments, window), store, "cohort_searches")
 
 
+def store_user_segments(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Build the segment table, replace the stored copy whole, and read it back."""
+    store = run_folder(spark, "user_segments")
+    build_segments(spark, root, store, window)
+    return read_stored(spark, store, "user_segments")
+
+
 def cohort_searches(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Segment build then search extract, through stored tables, read back."""
     store = run_folder(spark, "cohort_searches")

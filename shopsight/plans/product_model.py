@@ -87,6 +87,17 @@ def catalog_id_problems(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> Da
     return cat.id_problems(catalog_scan(spark, root, country_id))
 
 
+def quarantine_catalog_ids(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
+    """Write the id problem rows to a quarantine table and read them back.
+
+    Indexing is unaffected by the quarantine: it keeps one row per numeric id
+    (the smallest by text, name, id and category) and skips missing ids.
+    """
+    store = run_folder(spark, "catalog_quarantine")
+    replace_table(catalog_id_problems(spark, root, country_id), store, "catalog_id_problems")
+    return VersionedTable(store, "catalog_id_problems").read(spark)
+
+
 def product_name_collisions(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     return cat.name_collisions(catalog_prepare(spark, root, country_id))
 

@@ -1,6 +1,7 @@
 """Cleaning, accent folding and id parsing on hand-written cases."""
 
 import pytest
+
 from shopsight.functions.text import clean_text, fold_accents, full_text, numeric_id
 
 CLEAN_CASES = [
