@@ -46,7 +46,12 @@ ROLLUP_FLAG_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S),
 SEARCHED_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), ("searched", _I))
 
 
+COMPACT_AFTER = 16
+
+
 def _upsert_all(df: DataFrame, store: KeyedStore, checkpoint: str, mode: str = "update") -> None:
+    """Run a stream into a keyed store until input is exhausted, then compact
+    the store once more than ``COMPACT_AFTER`` batches are live."""
     query = (
         df.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, batch_id: store.upsert(batch, batch_id))
@@ -55,6 +60,9 @@ def _upsert_all(df: DataFrame, store: KeyedStore, checkpoint: str, mode: str = "
         .start()
     )
     query.awaitTermination()
+    spark = df.sparkSession
+    if store.pending_batches(spark) > COMPACT_AFTER:
+        store.compact(spark, df.schema)
 
 
 # ---------------------------------------------------------------- headers and orders

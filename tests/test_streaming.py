@@ -73,3 +73,19 @@ def test_order_flag_merge_resumes_and_ignores_replays(spark, tmp_path):
     resumed = store.merge(orders)
     assert len(resumed) == len(days) - len(days) // 2
     assert _bag(store.read(spark)) == _bag(marketplace.order_history(spark, root))
+
+
+def test_keyed_store_snapshot_and_replays(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shopsight.streaming.store import KeyedStore
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    store = KeyedStore(str(tmp_path / "s"), ["k"])
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    store.upsert(spark.createDataFrame([("a", 2)], schema), 1)
+    store.compact(spark, schema)
+    store.upsert(spark.createDataFrame([("b", 3)], schema), 2)
+    store.upsert(spark.createDataFrame([("b", 3)], schema), 2)
+    assert sorted(map(tuple, store.read(spark, schema).collect()), key=str) == [("a", 2), ("b", 3), (None, 5)]
+    assert store.pending_batches(spark) == 3
