@@ -15,6 +15,7 @@ LANES = 8
 BLOCK_BITS = 64 * LANES
 MAX_BLOCKS = 1 << 19
 BLOCK = "_bloom_block"
+BITS = "_bloom_bits"
 
 
 def blocks_for(n_keys: int, bits_per_key: int, max_blocks: int = MAX_BLOCKS) -> int:
@@ -27,19 +28,18 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
-def _lane_bits(key: Column) -> list[Column]:
-    """One bit for each lane, from a second hash of the key."""
-    mixed = F.xxhash64(key, F.lit("lanes"))
-    return [_bit(F.shiftrightunsigned(mixed, 6 * i).bitwiseAND(63)) for i in range(LANES)]
+def _lane_bit(key: Column, lane: Column) -> Column:
+    """The key's bit in one lane, from a second hash."""
+    return _bit(F.call_function("shiftrightunsigned", F.xxhash64(key, F.lit("lanes")), lane * 6).bitwiseAND(63))
 
 
 def _packed(bits: DataFrame) -> DataFrame:
-    return bits.groupBy(BLOCK).agg(*[F.bit_or(f"lane{i}").alias(f"lane{i}") for i in range(LANES)])
+    return bits.groupBy(BLOCK).agg(F.array(*[F.bit_or(f"lane{i}") for i in range(LANES)]).alias(BITS))
 
 
 def built(keys: DataFrame, key: str, blocks: int) -> DataFrame:
     """Filter of all values of a 64-bit hash column; each key sets one bit in every lane of a block."""
-    lanes = [bit.alias(f"lane{i}") for i, bit in enumerate(_lane_bits(keys[key]))]
+    lanes = [_lane_bit(keys[key], F.lit(i)).alias(f"lane{i}") for i in range(LANES)]
     return _packed(keys.where(keys[key].isNotNull()).select(F.pmod(keys[key], F.lit(blocks)).alias(BLOCK), *lanes))
 
 
@@ -68,14 +68,14 @@ def _probed(rows: DataFrame, block: Column, filter_: DataFrame, hit: Column, fla
 
 def with_hits(rows: DataFrame, key: str, filter_: DataFrame, blocks: int, flag: str) -> DataFrame:
     """rows with a boolean: false only if the key is certainly not among those of :func:`built`."""
-    hit = F.lit(True)
-    for i, bit in enumerate(_lane_bits(F.col(key))):
-        hit = hit & (F.col(f"lane{i}").bitwiseAND(bit) != 0)
+    hit = F.forall(
+        F.sequence(F.lit(0), F.lit(LANES - 1)), lambda i: F.get(F.col(BITS), i).bitwiseAND(_lane_bit(F.col(key), i)) != 0
+    )
     return _probed(rows, F.pmod(F.col(key), F.lit(blocks)), filter_, hit, flag)
 
 
 def with_repeats(rows: DataFrame, key: str, filter_: DataFrame, blocks: int, flag: str) -> DataFrame:
     """rows with a boolean: false only if the key certainly occurs once in :func:`built_of_repeated`'s rows."""
     cell = F.pmod(F.col(key), F.lit(blocks * BLOCK_BITS))
-    lane = F.get(F.array(*[F.col(f"lane{i}") for i in range(LANES)]), F.shiftright(cell, 6).bitwiseAND(LANES - 1).cast("int"))
+    lane = F.get(F.col(BITS), F.shiftright(cell, 6).bitwiseAND(LANES - 1).cast("int"))
     return _probed(rows, F.shiftright(cell, 9), filter_, lane.bitwiseAND(_bit(cell.bitwiseAND(63))) != 0, flag)
