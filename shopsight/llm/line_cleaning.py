@@ -126,7 +126,8 @@ def measures(text: Column) -> Column:
 
 def judged(docs: DataFrame, text: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
     """Every row of docs as ``row``, with its measures and the verdict ``kept``."""
-    rows = docs.select(F.struct("*").alias("row"), measures(docs[text]).alias("m")).select("row", "m.*")
+    # A generated row is measured once; Spark would repeat a projected expression in later filters.
+    rows = docs.select(F.struct("*").alias("row"), F.inline(F.array(measures(docs[text]))))
     body = F.length(F.coalesce(F.col("row")[text], F.lit("")))
     lost = F.when(body == 0, F.lit(0.0)).otherwise(1 - F.length("clean_text") / body)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.llm.scratch import stored
-from shopsight.llm.tokens import ID_TYPE, WordEncoder, word_vocabulary
+from shopsight.llm.tokens import ID_TYPE, word_encoder, word_vocabulary
 from shopsight.sources.tables import input_path
 
 SEQUENCE_LENGTH = 2048
@@ -38,7 +38,7 @@ def encoded(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "t
     end = np.array([separator], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at, encoder = TaskContext.get().partitionId(), 0, WordEncoder(vocabulary)
+        part, at, encoder = TaskContext.get().partitionId(), 0, word_encoder(vocabulary)
         for batch in batches:
             texts = (t.as_py() or b"" for t in batch.column(1))
             ids = pa.array([found + end for found in encoder.encode(texts)], pa.binary())
@@ -76,8 +76,8 @@ def packed(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "te
     return cut_pieces(with_offsets(encoded(docs, vocabulary, id, text)), length).withColumnRenamed("id", id)
 
 
-def cut_pieces(placed: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Documents of :func:`with_offsets` cut at multiples of length, with little-endian 32-bit ids.
+def cut_pieces(placed: DataFrame, length: int = SEQUENCE_LENGTH, id_type: np.dtype = PIECE_TYPE) -> DataFrame:
+    """Documents of :func:`with_offsets` cut at multiples of length, with their ids as bytes of id_type.
 
     ``start`` counts the document's ids before the piece; ``sequence_id`` and ``offset`` say where it lies.
     """
@@ -87,13 +87,13 @@ def cut_pieces(placed: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
             rows: list[tuple] = []
             held = 0
             for i, (first, total, data) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3))):
-                ids = np.frombuffer(data.as_buffer(), ID_TYPE).astype(PIECE_TYPE)
+                ids = np.frombuffer(data.as_buffer(), ID_TYPE).astype(id_type)
                 start = 0
                 while start < total:
                     sequence, offset = divmod(first + start, length)
                     stop = min(total, start + length - offset)
                     rows.append((i, start, stop - start, total, sequence, offset, ids[start:stop].tobytes()))
-                    held += (stop - start) * PIECE_TYPE.itemsize
+                    held += (stop - start) * id_type.itemsize
                     start = stop
                     if held > BATCH_BYTES:
                         yield _pieces(batch.column(0), rows)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -30,6 +31,12 @@ def word_vocabulary(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """This process's encoder; a worker keeps the words that it learned for its next task."""
+    return WordEncoder(vocabulary)
+
+
 class WordEncoder:
     """Encodes UTF-8 texts with a vocabulary that drops white space and joins no words."""
 

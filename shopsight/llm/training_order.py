@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.packing import PIECE_TYPE, SEQUENCE_LENGTH, cut_pieces, encoded, with_offsets
+from shopsight.llm.packing import SEQUENCE_LENGTH, cut_pieces, encoded, with_offsets
 from shopsight.llm.scratch import scratch_path
 from shopsight.llm.tokens import ID_TYPE, word_vocabulary
 from shopsight.sources.tables import input_path
@@ -32,6 +32,8 @@ KEY = 20_240_229
 SEQUENCES_PER_SHARD = 4096
 PADDING_ID = 0
 RECORD_END = "\n"
+#: Spark numbers the files of a folder by partition, which is the shard.
+SHARD_NAME = r"/part-(\d+)-[^/]*$"
 
 
 def _mixed(half: np.ndarray, key: int) -> np.ndarray:
@@ -66,35 +68,36 @@ def slot_of(sequence_id: Column, n: int, key: int = KEY) -> Column:
     return slots(sequence_id)
 
 
-def records(pieces: DataFrame, length: int = SEQUENCE_LENGTH, padding: int = PADDING_ID) -> DataFrame:
-    """One binary record for each slot, in order; pieces hold ``shard``, ``slot``, ``offset`` and 32-bit ``ids``."""
+def records(pieces: DataFrame, shards: int, length: int = SEQUENCE_LENGTH, padding: int = PADDING_ID) -> DataFrame:
+    """One binary record for each slot; partition k holds shard k in order.
+
+    pieces hold ``shard``, ``slot``, ``offset`` and the 16-bit ``ids``.
+    """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = slot = None
-        held: list[np.ndarray] = []
+        slot = None
+        held: list[bytes] = []
 
         def record() -> bytes:
-            full = np.full(length, padding, ID_TYPE)
-            ids = np.concatenate(held)
-            full[: len(ids)] = ids
-            return full.tobytes()
+            ids = np.full(length, padding, ID_TYPE)
+            found = np.frombuffer(b"".join(held), ID_TYPE)
+            ids[: len(found)] = found
+            return ids.tobytes()
 
         for batch in batches:
-            shards, done = [], []
-            for new_shard, new_slot, data in zip(batch["shard"].to_pylist(), batch["slot"].to_pylist(), batch["ids"]):
+            done = []
+            for new_slot, ids in zip(batch["slot"].to_pylist(), batch["ids"].to_pylist()):
                 if held and new_slot != slot:
-                    shards.append(shard)
                     done.append(record())
                     held.clear()
-                shard, slot = new_shard, new_slot
-                held.append(np.frombuffer(data.as_buffer(), PIECE_TYPE).astype(ID_TYPE))
-            if done:
-                yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(done, pa.binary())], ["shard", "record"])
+                slot = new_slot
+                held.append(ids)
+            yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], ["record"])
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([record()], pa.binary())], ["shard", "record"])
+            yield pa.RecordBatch.from_arrays([pa.array([record()], pa.binary())], ["record"])
 
-    ordered = pieces.repartition("shard").sortWithinPartitions("shard", "slot", "offset")
-    return ordered.select("shard", "slot", "ids").mapInArrow(join, "shard long, record binary")
+    placed = pieces.repartitionById(max(1, shards), F.col("shard").cast("int"))
+    return placed.sortWithinPartitions("slot", "offset").select("slot", "ids").mapInArrow(join, "record binary")
 
 
 def write_shards(
@@ -112,9 +115,9 @@ def write_shards(
         slots = pieces.withColumn("slot", slot_of(F.col("sequence_id"), n, key))
         return slots.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("long"))
 
-    pieces = in_order(cut_pieces(placed, length).select("sequence_id", "offset", "ids"))
-    lines = records(pieces, length).select("shard", F.col("record").cast("string").alias("value"))
-    lines.write.partitionBy("shard").option("lineSep", RECORD_END).text(path)
+    pieces = in_order(cut_pieces(placed, length, ID_TYPE).select("sequence_id", "offset", "ids"))
+    lines = records(pieces, -(-n // per_shard), length).select(F.col("record").cast("string").alias("value"))
+    lines.write.option("lineSep", RECORD_END).text(path)
 
     first, end = F.col("first"), F.col("first") + F.col("n_tokens")
     crossed = F.sequence(F.floor(first / length), F.floor((end - 1) / length))
@@ -149,8 +152,10 @@ def read_sequences(
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * length, pa.int32()), pa.array(ids.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(slots[keep]), lists], ["slot", "ids"])
 
-    files = spark.read.format("binaryFile").load(path).where(F.col("shard") >= first_slot // per_shard)
-    return files.select(F.col("shard").cast("long").alias("shard"), "content").mapInArrow(cut, "slot long, ids array<int>")
+    shard = F.regexp_extract("path", SHARD_NAME, 1).cast("long")
+    found = spark.read.format("binaryFile").load(path).select("path").where(shard >= first_slot // per_shard).collect()
+    files = spark.read.format("binaryFile").load([row.path for row in found])
+    return files.select(shard.alias("shard"), "content").mapInArrow(cut, "slot long, ids array<int>")
 
 
 def order_for_training(spark: SparkSession, root: str, tokenizers: str | None = None, path: str | None = None) -> DataFrame:
