@@ -75,7 +75,8 @@ def fold_accents(c: str | Column) -> Column:
 
 # Step patterns of the cleaning (Java regex syntax).
 NOT_WORD_OR_SPACE = f"[^A-Za-z0-9_{WHITESPACE}]"
-NUMBER_OR_LONE_LOWER = "\\b([0-9]+|[a-z])\\b *"
+# Only ASCII letters, digits and underscores make words, unlike in Java's word boundary.
+NUMBER_OR_LONE_LOWER = "(?<![A-Za-z0-9_])([0-9]+|[a-z])(?![A-Za-z0-9_]) *"
 DIGITS = "[0-9]+"
 OUTER_SPACE = f"^{_WS_CLASS}+|{_WS_CLASS}+$"
 

@@ -30,14 +30,18 @@ def catalog_prepare(scan: DataFrame) -> DataFrame:
 def catalog_sample(scan: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) rows drawn without replacement, repeatable for a seed.
 
-    Each stored row gets a seeded hash of its position in the scan as a random
-    key and the n smallest keys win, so every row has the same chance and
-    repeated rows are drawn as separate rows. The top-n runs as a partial
-    top-n per partition, never a full sort.
+    Equal rows are counted first and told apart by a copy number; a seeded hash
+    of content and copy number is each row's random key, and the n smallest keys
+    win. The sample therefore depends on the rows alone, not on their files or
+    partitions.
     """
-    keyed = scan.withColumn("_pos", F.monotonically_increasing_id())
-    keyed = keyed.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_pos")))
-    return keyed.orderBy("_key", "_pos").limit(n).select(*scan.columns)
+    columns = [F.col(c) for c in scan.columns]
+    counted = scan.groupBy(*scan.columns).agg(F.count("*").alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)")))
+    # The content is marked where it is null, since a hash skips nulls.
+    content = [part for c in columns for part in (c.isNull(), c)]
+    keyed = copies.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_copy"), *content))
+    return keyed.orderBy("_key", "_copy", *scan.columns).limit(n).select(*scan.columns)
 
 
 def folded_names(prepared: DataFrame) -> DataFrame:

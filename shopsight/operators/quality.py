@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,39 +103,16 @@ def daily_search_volume(searches: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` texts, undercount bounded."""
-
-    def summarise(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["search"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"search": counts.index.astype(object), "n": counts.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(
-    searches: DataFrame, report_share: float = 0.0015, counters: int = 4000
-) -> DataFrame:
+def heavy_hitters(searches: DataFrame, report_share: float = 0.0015, tracked: int = 65536) -> DataFrame:
     """Texts making up a noticeable share of the non-NULL searches, with count estimates.
 
-    Each partition reduces its texts to a Misra-Gries summary of ``counters``
-    entries, which undercounts any text by at most 1/(counters + 1) of the
-    partition's rows; summing the summaries keeps that bound for the total N.
-    Only the summaries are shuffled. Texts whose summed estimate reaches
-    ``report_share`` of N are reported; N itself is one scalar count.
+    One aggregation counts the searches and keeps a frequent-items sketch of at
+    most ``tracked`` texts; its error is far below a thousandth of all searches.
+    Texts whose estimate reaches ``report_share`` of the total are reported, so at
+    most ``1 / report_share`` of them.
     """
-    rows = searches.where(F.col("search").isNotNull()).select("search")
-    n_total = rows.count()
-    summaries = rows.mapInPandas(_misra_gries(counters), schema="search string, n long")
-    estimates = summaries.groupBy("search").agg(F.sum("n").alias("n_est"))
-    return estimates.where(F.col("n_est") >= F.lit(n_total * report_share)).select(
-        "search", F.col("n_est").cast("bigint").alias("n_est")
+    most = F.expr(f"approx_top_k(search, {int(1 / report_share) + 1}, {tracked})")
+    found = searches.where(F.col("search").isNotNull()).agg(F.count("*").alias("n_total"), most.alias("top"))
+    return found.select("n_total", F.inline("top")).where(F.col("count") >= F.col("n_total") * report_share).select(
+        F.col("item").alias("search"), F.col("count").cast("bigint").alias("n_est")
     )

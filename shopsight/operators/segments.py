@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.config import (
+    ANONYMOUS_USER_IDS,
     BUYING_FLAGS,
     DEFAULT_WINDOW,
     INTEREST_FLAGS,
@@ -117,11 +118,13 @@ def cohort_counts_approx(segments: DataFrame, rsd: float = 0.01) -> DataFrame:
 def cohort_searches(searches: DataFrame, cohort: DataFrame, headers: DataFrame) -> DataFrame:
     """Searches of cohort accounts with their session's country.
 
-    A semi join keeps each search once whatever the cohort table holds; the
+    A semi join keeps each search once whatever the cohort table holds, and with
+    no aggregation on either side a busy account can be split over tasks. The
     header lookup matches the stored platform of the search against the
     decoded platform of the header, and headers are unique per key.
     """
-    mine = searches.join(cohort.select("user_id").distinct(), "user_id", "left_semi")
+    known = searches.where(~F.col("user_id").isin(*ANONYMOUS_USER_IDS))
+    mine = known.join(cohort.select("user_id"), "user_id", "left_semi")
     return mine.join(headers, list(SESSION_KEY), "left").select("user_id", "country", "vertical", "search")
 
 

@@ -1,90 +1,46 @@
 """Keep a stored per-account order-history table current, day by day.
 
-Orders arrive as partition days. Merging computes, for every pending day,
-the order flags of each account that ordered that day, writes them in one
-Spark job, and then commits the days it wrote in one commit file.
-The stored table is the per-account maximum over all committed days, so
-flags only rise. A day already committed is skipped, a day merged twice
-changes nothing (maxima are idempotent), and a run stopped midway resumes
-from the first day no commit file names.
+The stored table has one row per account: its order flags and the latest day
+merged into them. Merging new orders, whole days or late rows of earlier ones,
+raises the flags of the accounts they belong to and adds new accounts. Flags are
+maxima, so merging rows twice changes nothing. Each merge commits a whole new
+version of the table; a stopped run leaves the previous one, and a later run goes
+on from the first day after it.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsight.config import DEFAULT_WINDOW, AnalysisWindow
 from shopsight.operators.orders import ORDER_FLAGS, history_flags, qualifying_order
-from shopsight.sources.storage import _list_names, path_exists, read_text, run_folder, write_text
+from shopsight.sources.storage import VersionedTable, run_folder
 from shopsight.sources.tables import read_input
 
-FLAG_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.LongType())] + [T.StructField(f, T.IntegerType()) for f in ORDER_FLAGS]
-)
-STORED_SCHEMA = T.StructType(list(FLAG_SCHEMA.fields) + [T.StructField("date", T.DateType())])
-
 
 class OrderFlagStore:
-    """Per-day account flags under ``days/attempt=<id>/`` (with a ``date``
-    column), committed by ``_commits/<id>.json`` files listing each attempt's days."""
+    """The stored table ``order_flags`` under a folder, keyed by ``user_id``."""
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(path, "order_flags")
 
-    def committed(self, spark: SparkSession) -> dict[str, str]:
-        """Committed day (ISO text) -> attempt holding it."""
-        days: dict[str, str] = {}
-        for name in _list_names(spark, f"{self.path}/_commits"):
-            if name.endswith(".json") and not name.startswith("."):
-                attempt = name[: -len(".json")]
-                for day in json.loads(read_text(spark, f"{self.path}/_commits/{name}")):
-                    days.setdefault(day, attempt)
-        return days
-
-    def merge(self, orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, days=None) -> list[str]:
-        """Merge the given days (default: every day not yet committed); returns them.
+    def merge(self, orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> None:
+        """Raise the stored flags by the given orders."""
+        spark = orders.sparkSession
+        new = orders.where(qualifying_order(window)).groupBy("user_id").agg(*history_flags(window), F.max("date").alias("last_day"))
+        if self.table.versions(spark):
+            new = new.unionByName(self.table.read(spark))
+        self.table.write(new.groupBy("user_id").agg(*(F.max(c).alias(c) for c in (*ORDER_FLAGS, "last_day"))))
 
-        All pending days go through one Spark job; only the list of distinct
-        days reaches the driver.
-        """
+    def unmerged(self, orders: DataFrame) -> DataFrame:
+        """Orders of the days after the last merged one: what a resumed run still has to merge."""
         spark = orders.sparkSession
-        done = self.committed(spark)
-        if days is None:
-            days = [r["date"] for r in orders.select("date").distinct().collect()]
-        pending = sorted(d for d in (str(x) for x in days) if d not in done)
-        if not pending:
-            return []
-        batch = orders.where(F.col("date").isin([_dt.date.fromisoformat(d) for d in pending]))
-        day_flags = batch.where(qualifying_order(window)).groupBy("date", "user_id").agg(*history_flags(window))
-        attempt = uuid.uuid4().hex[:12]
-        day_flags.write.mode("errorifexists").parquet(f"{self.path}/days/attempt={attempt}")
-        write_text(spark, f"{self.path}/_commits/{attempt}.json", json.dumps(pending))
-        return pending
+        last = self.table.read(spark).agg(F.max("last_day")).first()[0] if self.table.versions(spark) else None
+        return orders if last is None else orders.where(F.col("date") > F.lit(last))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Per account, the maximum of each flag over all committed days."""
-        by_attempt: dict[str, list[str]] = {}
-        for day, attempt in self.committed(spark).items():
-            by_attempt.setdefault(attempt, []).append(day)
-        parts = []
-        for attempt, days in sorted(by_attempt.items()):
-            folder = f"{self.path}/days/attempt={attempt}"
-            if not path_exists(spark, folder):
-                continue
-            rows = spark.read.schema(STORED_SCHEMA).parquet(folder)
-            parts.append(rows.where(F.col("date").isin([_dt.date.fromisoformat(d) for d in days])))
-        if not parts:
-            return spark.createDataFrame([], FLAG_SCHEMA)
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return rows.groupBy("user_id").agg(*(F.max(f).alias(f) for f in ORDER_FLAGS))
+        return self.table.read(spark).select("user_id", *ORDER_FLAGS)
 
 
 def order_flags_upsert(spark: SparkSession, root: str, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:

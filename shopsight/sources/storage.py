@@ -156,7 +156,7 @@ def export_corpus(df: DataFrame, root: str, name: str = "corpus", column: str =
     stays readable until the new one is committed.
     """
     return VersionedTable(root, name).write(
-        df.select(column), fmt="csv", header="true", emptyValue='""', quoteAll="false"
+        df.select(column), fmt="csv", header="true", emptyValue='""', quoteAll="false", lineSep="\n"
     )
 
 
@@ -167,7 +167,7 @@ def read_corpus(spark: SparkSession, root: str, name: str = "corpus", column: st
     cannot occur in cleaned text, and an empty field reads as the empty text.
     """
     return VersionedTable(root, name).read(
-        spark, fmt="csv", schema=f"{column} string", header="true", emptyValue="", nullValue="\u0000"
+        spark, fmt="csv", schema=f"{column} string", header="true", emptyValue="", nullValue="\u0000", lineSep="\n"
     )
 
 

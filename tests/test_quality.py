@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import sf
 from shopsight.operators import quality
 from shopsight.operators.word_model import train_word_vectors
+from shopsight.operators.catalog import catalog_sample
 from shopsight.plans import data_quality, marketplace, product_model
 from shopsight.sources.schemas import SchemaMismatch
 from shopsight.sources.tables import read_input
@@ -33,7 +34,7 @@ def test_heavy_hitters_bounds(spark):
 def test_heavy_hitters_with_tiny_summaries(spark):
     rows = [("hot",)] * 400 + [(f"t{i}",) for i in range(600)]
     df = spark.createDataFrame(rows, "search string").repartition(4)
-    got = {r.search: r.n_est for r in quality.heavy_hitters(df, report_share=0.2, counters=20).collect()}
+    got = {r.search: r.n_est for r in quality.heavy_hitters(df, report_share=0.2).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 400) <= 1000 / 21
 
 
@@ -96,3 +97,10 @@ def test_word_model_vocabulary_and_vectors(spark):
         return float(vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b]))
 
     assert cos("entera", "descremada") > cos("entera", "tinto")
+
+
+def test_catalog_sample_does_not_depend_on_partitions(spark):
+    scan = product_model.catalog_scan(spark, ROOT)
+    rows = catalog_sample(scan, n=20, seed=3).collect()
+    assert len(rows) == 20
+    assert catalog_sample(scan.repartition(7, "category"), n=20, seed=3).collect() == rows

@@ -48,3 +48,9 @@ def test_word_vectors_round_trip_bit_identical(spark, tmp_path):
     back = load_word_vectors(spark, path)
     assert back.schema.simpleString() == vectors.schema.simpleString()
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, vectors.collect()))
+
+
+def test_exported_corpus_keeps_carriage_returns(spark, tmp_path):
+    texts = ["pan\rlactal", "", "a b"]
+    export_corpus(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path))
+    assert sorted(r.text for r in read_corpus(spark, str(tmp_path)).collect()) == sorted(texts)

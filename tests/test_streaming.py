@@ -65,14 +65,25 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path, run, batch):
 def test_order_flag_merge_resumes_and_ignores_replays(spark, tmp_path):
     root = sf("sf0.001")
     orders = read_input(spark, root, "customer_orders")
-    days = sorted(r["date"] for r in orders.select("date").distinct().collect())
     store = OrderFlagStore(str(tmp_path / "flags"))
-    store.merge(orders, days=days[: len(days) // 2])
-    store.merge(orders, days=days[: len(days) // 4])
-    assert store.merge(orders, days=days[:3]) == []
-    resumed = store.merge(orders)
-    assert len(resumed) == len(days) - len(days) // 2
-    assert _bag(store.read(spark)) == _bag(marketplace.order_history(spark, root))
+    late = orders.where("order_id % 2 = 0")
+    store.merge(orders.where("order_id % 2 = 1 AND date < '2022-09-10'"))
+    store.merge(late)
+    store.merge(late)
+    assert store.unmerged(orders).count() == 0
+    store.merge(orders)
+    rows = store.read(spark)
+    assert rows.count() == rows.select("user_id").distinct().count()
+    assert _bag(rows) == _bag(marketplace.order_history(spark, root))
+
+
+def test_order_flags_resume_after_the_last_merged_day(spark, tmp_path):
+    orders = read_input(spark, sf("sf0.001"), "customer_orders")
+    store = OrderFlagStore(str(tmp_path / "flags"))
+    assert store.unmerged(orders).count() == orders.count()
+    store.merge(orders.where("date <= '2022-09-30'"))
+    store.merge(store.unmerged(orders))
+    assert _bag(store.read(spark)) == _bag(marketplace.order_history(spark, sf("sf0.001")))
 
 
 def test_keyed_store_snapshot_and_replays(spark, tmp_path):

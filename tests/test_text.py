@@ -72,3 +72,8 @@ def test_cleaning_stays_in_generated_code(spark):
     df = spark.createDataFrame([("Pan",)], "s string").select(clean_text("s").alias("c"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_ascii_letters_join_a_lone_letter(spark):
+    row = spark.createDataFrame([("Γ" * 34 + "a",)], "name string").select(clean_text("name", 32).alias("t")).first()
+    assert row.t == "γγ"
