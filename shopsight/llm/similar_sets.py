@@ -13,6 +13,9 @@ document gets the smallest document id that links reach. The steps:
    Sizes and positions bound the overlap, so whole pairs of blocks are skipped; only members of the
    remaining ones that are not yet connected are compared, exactly.
 
+Before shingles are compared, a sketch of each set bounds how many a pair can share, so whole sets are
+built and moved only for the pairs that can still be linked.
+
 The order affects speed only. Defined results: a document without words has no shingles and is linked
 with nothing; one with fewer words than a shingle has its whole text as its shingle; null texts are
 empty; repeated rows and ties are copies; extra columns are ignored. Links of a hot list are split
@@ -39,6 +42,8 @@ from shopsight.sources.tables import input_path
 #: Counters for the frequency order; each stands for the shingles of one hash range.
 CELL_BITS = 16
 BITS_PER_KEY = 12
+#: Counters in a set's sketch; each stands for the set's shingles of one hash range.
+SKETCH_BITS = 8
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -69,25 +74,33 @@ def _needed(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / (100 + percent))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """The set's shingles in each hash range, counted up to 255."""
+    ranges = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=1 << SKETCH_BITS), 255).astype(np.uint8).tobytes()
+
+
 def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """For each document its set's size and digest, and the rare shingles that stand for it in the index."""
+    """For each document its set's size, digest and sketch, and the rare shingles that stand for it in the index."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, rare = [], [], []
+            sizes, digests, sketches, rare = [], [], [], []
             for shingles in shingle_sets(batch["text"], size):
                 n = len(shingles)
                 k = n - (percent * n + 99) // 100 + 1
                 sizes.append(n)
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                sketches.append(_sketch(shingles))
                 rare.append(shingles[np.lexsort((shingles, counts[_cells(shingles)]))[:k]].view(np.int64) if n else np.empty(0, np.int64))
             cuts = np.cumsum([0, *map(len, rare)])
             lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(rare) if rare else [], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["id", "n", "digest", "rare"]
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), lists],
+                ["id", "n", "digest", "sketch", "rare"],
             )
 
-    schema = T.StructType([docs.schema["id"]]).add("n", "long").add("digest", "binary").add("rare", T.ArrayType(T.LongType()))
+    schema = T.StructType([docs.schema["id"]]).add("n", "long").add("digest", "binary").add("sketch", "binary").add("rare", T.ArrayType(T.LongType()))
     return docs.mapInArrow(sign, schema)
 
 
@@ -108,12 +121,42 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     likely = bloom.with_hits(docs.withColumn("key", F.xxhash64("id")), "key", keys, blocks, "wanted").where("wanted")
     schema = T.StructType([docs.schema["id"]]).add("shingles", T.ArrayType(T.LongType()))
     found = likely.select("id", "text").mapInArrow(hashed, schema)
-    return stored(found.join(ids, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
+    return stored(found.join(ids, "id", "left_semi").distinct(), "shingle-sets")
+
 
+def _ids_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def _possible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches do not rule out enough common shingles.
+
+    Two sets differ by at least as many shingles as their counters do.
+    """
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(-1, 1 << SKETCH_BITS).astype(np.int16)
+                for name in ("sketch_a", "sketch_b")
+            )
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            twice_common = sizes - np.abs(a - b).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * twice_common >= percent * (2 * sizes - twice_common)))
+
+    sketches = stored(signed.select("id", "n", "sketch").join(_ids_of(pairs), "id", "left_semi").distinct(), "sketches")
+    both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    return both.mapInArrow(check, pairs.schema).distinct()
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough.
+
+    An id that several different texts share is linked if one of them is.
+    """
     pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
+    pairs = stored(_possible(pairs, signed, percent), "possible-pairs")
+    sets = _sets_of(docs, stored(_ids_of(pairs), "possible-ids"), size)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
     return common.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
@@ -143,14 +186,13 @@ def linked_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", si
     )
     classes = stored(classes, "set-classes")
     index = _index(classes)
-    sets = _sets_of(docs, stored(index.select("id").distinct(), "indexed-ids"), size)
 
     pivots = stored(index.groupBy("shingle").agg(F.min(F.struct("own", "id", "n", "pos")).alias("pivot")), "pivots")
     near_pivot = index.alias("x").join(pivots, "shingle").where((F.col("x.id") != F.col("pivot.id")) & _may_overlap("x", "pivot", percent))
-    links = stored(_linked(near_pivot.select(F.col("x.id").alias("a"), F.col("pivot.id").alias("b")), sets, percent), "pivot-links")
+    links = stored(_linked(near_pivot.select(F.col("x.id").alias("a"), F.col("pivot.id").alias("b")), docs, signed, size, percent), "pivot-links")
 
     found = components(links)
-    rest = stored(_linked(_unconnected(index, found, percent), sets, percent), "other-links")
+    rest = stored(_linked(_unconnected(index, found, percent), docs, signed, size, percent), "other-links")
     if not rest.isEmpty():
         found = components(links.union(rest))
     return _with_components(signed, classes, found).withColumnRenamed("id", id)
