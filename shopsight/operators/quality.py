@@ -15,14 +15,14 @@ from shopsight.operators.searches import menu_searches_in_window
 def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool = True) -> DataFrame:
     """Per column: type, row count, non-null count and (optionally) exact distinct count.
 
-    One aggregation pass computes every count; the result is unpivoted to one
-    row per column.
+    Without distinct counts one pass suffices. With them each column is counted
+    by itself, which reads only that column and moves only its distinct values.
     """
+    if distinct:
+        return reduce(DataFrame.unionByName, [_distinct_profile(df, c, table_name) for c in df.columns])
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(cols)]
-    if distinct:
-        aggs += [F.count_distinct(F.col(c)).alias(f"_nd_{i}") for i, c in enumerate(cols)]
     totals = df.agg(*aggs)
     entries = []
     for i, field in enumerate(df.schema.fields):
@@ -32,8 +32,6 @@ def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool
             F.col("_rows").alias("n_rows"),
             F.col(f"_nn_{i}").alias("n_non_null"),
         ]
-        if distinct:
-            parts.append(F.col(f"_nd_{i}").alias("n_distinct"))
         entries.append(F.struct(*parts))
     out = totals.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
     if table_name is not None:
@@ -41,6 +39,23 @@ def column_profile(df: DataFrame, table_name: str | None = None, distinct: bool
     return out
 
 
+def _distinct_profile(df: DataFrame, column: str, table_name: str | None) -> DataFrame:
+    names = [] if table_name is None else [F.lit(table_name).alias("table_name")]
+    counts = df.select(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("value").alias("n_non_null"),
+        F.count_distinct("value").alias("n_distinct"),
+    )
+    return counts.select(
+        *names,
+        F.lit(column).alias("column_name"),
+        F.lit(df.schema[column].dataType.simpleString()).alias("data_type"),
+        "n_rows",
+        "n_non_null",
+        "n_distinct",
+    )
+
+
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Profile of several tables, one row per table and column."""
     parts = [column_profile(df, name) for name, df in tables.items()]

@@ -7,6 +7,8 @@ cleaned catalogue and swaps the learned table in.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from shopsight.sources.tables import read_input
 
 LEARNED_DIM = 100
 NEIGHBOURS = 10
+#: Ids that a stored index keeps for each product name, and so the most neighbours it can give.
+INDEXED_IDS = 100
 
 
 def stager(spark: SparkSession, job: str):
@@ -127,9 +131,15 @@ def _embedded_rows(prepared: DataFrame, word_vectors: DataFrame, dim: int) -> Da
     return rows.join(vectors, "text", "left")
 
 
+def _stored_stand_ins(spark: SparkSession, prepared: DataFrame, job: str) -> DataFrame:
+    """Stand-in vectors of the catalogue's words, stored so that a join can split frequent words."""
+    words = emb.vocabulary(prepared.select(clean_expr("product_name").alias("clean")))
+    return stager(spark, job)(emb.stand_in_vectors(words), "word_vectors")
+
+
 def embed_texts(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     prepared = catalog_prepare(spark, root, country_id)
-    words = emb.stand_in_vectors(emb.vocabulary(prepared.select(clean_expr("product_name").alias("clean"))))
+    words = _stored_stand_ins(spark, prepared, "embed_texts")
     return _embedded_rows(prepared, words, STAND_IN_DIM).select("product_id", "numeric_id", "text", "vector")
 
 
@@ -144,7 +154,7 @@ def indexed_products(embedded: DataFrame) -> DataFrame:
 
 def _stand_in_index_rows(spark, root, country_id):
     prepared = catalog_prepare(spark, root, country_id)
-    words = emb.stand_in_vectors(emb.vocabulary(prepared.select(clean_expr("product_name").alias("clean"))))
+    words = _stored_stand_ins(spark, prepared, "index_rows")
     return indexed_products(_embedded_rows(prepared, words, STAND_IN_DIM)), words
 
 
@@ -154,23 +164,37 @@ def _text_tables(indexed: DataFrame, k: int):
     return item_texts, item_ids
 
 
-def _per_product(indexed: DataFrame, by_text: DataFrame) -> DataFrame:
-    probes = indexed.select(F.col("numeric_id").alias("probe_id"), F.col("text").alias("probe"))
+def _per_product(products: DataFrame, by_text: DataFrame) -> DataFrame:
+    probes = products.select(F.col("numeric_id").alias("probe_id"), F.col("text").alias("probe"))
     return probes.join(by_text, "probe", "inner").select("probe_id", "rank", "product_id", "distance")
 
 
-def exact_neighbours(indexed: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    item_texts, item_ids = _text_tables(indexed, k)
-    by_text = nb.nearest_by_text(item_texts.withColumnRenamed("text", "probe"), item_texts, item_ids, k)
-    return _per_product(indexed, by_text)
+def _wanted(indexed: DataFrame, product_ids: list[int] | None) -> DataFrame:
+    return indexed if product_ids is None else indexed.where(F.col("numeric_id").isin(product_ids))
+
 
+def _probe_texts(products: DataFrame) -> DataFrame:
+    return products.select(F.col("text").alias("probe"), "vector").dropDuplicates(["probe"])
 
-def approximate_neighbours(indexed: DataFrame, k: int = NEIGHBOURS, index: SimilarityIndex | None = None):
+
+def exact_neighbours(indexed: DataFrame, k: int = NEIGHBOURS, product_ids: list[int] | None = None) -> DataFrame:
+    """The k nearest products of each product, or of those in ``product_ids``."""
     item_texts, item_ids = _text_tables(indexed, k)
+    products = _wanted(indexed, product_ids)
+    return _per_product(products, nb.nearest_by_text(_probe_texts(products), item_texts, item_ids, k))
+
+
+def approximate_neighbours(
+    indexed: DataFrame,
+    k: int = NEIGHBOURS,
+    index: SimilarityIndex | None = None,
+    product_ids: list[int] | None = None,
+) -> DataFrame:
+    """As :func:`exact_neighbours`, through a similarity index, which is built if none is given."""
     if index is None:
-        index = SimilarityIndex.build(item_texts, item_ids)
-    by_text = index.search(item_texts.withColumnRenamed("text", "probe"), k)
-    return _per_product(indexed, by_text), index
+        index = SimilarityIndex.build(*_text_tables(indexed, k))
+    products = _wanted(indexed, product_ids)
+    return _per_product(products, index.search(_probe_texts(products), k))
 
 
 def _staged_index_rows(spark, root, country_id, job: str) -> DataFrame:
@@ -178,12 +202,17 @@ def _staged_index_rows(spark, root, country_id, job: str) -> DataFrame:
     return stager(spark, job)(indexed, "indexed_products")
 
 
-def nearest_items(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    return exact_neighbours(_staged_index_rows(spark, root, country_id, "nearest_items"), k)
+def nearest_items(
+    spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, product_ids: list[int] | None = None
+) -> DataFrame:
+    return exact_neighbours(_staged_index_rows(spark, root, country_id, "nearest_items"), k, product_ids)
 
 
-def nearest_items_ann(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    return approximate_neighbours(_staged_index_rows(spark, root, country_id, "nearest_items_ann"), k)[0]
+def nearest_items_ann(
+    spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, product_ids: list[int] | None = None
+) -> DataFrame:
+    indexed = _staged_index_rows(spark, root, country_id, "nearest_items_ann")
+    return approximate_neighbours(indexed, k, product_ids=product_ids)
 
 
 def describe(neighbours: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -212,8 +241,12 @@ def similarity_index(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataF
     )
 
 
-def similar_words(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    return nb.similar_words(stand_in_word_vectors(spark, root, country_id), k)
+def similar_words(
+    spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, words: list[str] | None = None
+) -> DataFrame:
+    """The k most similar words of each catalogue word, or of those in ``words``."""
+    vectors = _stored_stand_ins(spark, catalog_prepare(spark, root, country_id), "similar_words")
+    return nb.similar_words(vectors, k, probes=None if words is None else vectors.where(F.col("word").isin(words)))
 
 
 def search_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -257,9 +290,13 @@ def word_vectors_roundtrip(spark, root, country_id: int = DEFAULT_COUNTRY_ID) ->
 # ---------------------------------------------------------------- learned vectors
 
 
-def train_word_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
-    """Train on the cleaned catalogue and store the vectors as a reusable table."""
-    store = run_folder(spark, "train_word_vectors")
+def train_word_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store: str | None = None) -> DataFrame:
+    """Train on the cleaned catalogue and store the vectors as a reusable table.
+
+    Training replaces the vectors in ``store``, a fresh folder by default. The
+    other learned jobs load the vectors of the ``store`` that they are given.
+    """
+    store = store or run_folder(spark, "train_word_vectors")
     replace_table(_train(cat.corpus(catalog_prepare(spark, root, country_id))), store, "word_vectors")
     return VersionedTable(store, "word_vectors").read(spark)
 
@@ -280,14 +317,16 @@ def learned_product_vectors(
 
 
 def _learned(spark, root, country_id, store: str):
+    """The prepared catalogue and its learned word vectors: the stored ones if there are any, else newly trained."""
     prepared = catalog_prepare(spark, root, country_id)
-    replace_table(_train(cat.corpus(prepared)), store, "word_vectors")
-    words = VersionedTable(store, "word_vectors").read(spark)
-    return prepared, words
+    table = VersionedTable(store, "word_vectors")
+    if not table.versions(spark):
+        table.write(_train(cat.corpus(prepared)))
+    return prepared, table.read(spark)
 
 
-def product_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
-    store = run_folder(spark, "product_vectors")
+def product_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store: str | None = None) -> DataFrame:
+    store = store or run_folder(spark, "product_vectors")
     prepared, words = _learned(spark, root, country_id, store)
     vectors = learned_product_vectors(prepared, words, stage=stager(spark, "product_vectors_stage")).select(
         F.col("numeric_id").alias("product_id"), "text", F.col("vector").cast("array<float>").alias("vector")
@@ -296,33 +335,57 @@ def product_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFr
     return VersionedTable(store, "product_vectors").read(spark)
 
 
-def learned_similar_words(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
-    store = run_folder(spark, "learned_similar_words")
+def learned_similar_words(
+    spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, store: str | None = None
+) -> DataFrame:
+    store = store or run_folder(spark, "learned_similar_words")
     _, words = _learned(spark, root, country_id, store)
     return nb.similar_words(words, k)
 
 
-def similar_products(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS) -> DataFrame:
+def similar_products(
+    spark,
+    root,
+    country_id: int = DEFAULT_COUNTRY_ID,
+    k: int = NEIGHBOURS,
+    store: str | None = None,
+    product_ids: list[int] | None = None,
+) -> DataFrame:
     """Catalogue to similar products: export, train, embed, index, search, describe.
 
-    Every intermediate is stored under one run folder: the corpus export, the
-    word vectors, the product vectors and the similarity index, which later
-    probes can load and search without retraining.
+    The corpus export, the word vectors, the product vectors and the similarity
+    index are kept in ``store``, a fresh folder by default. A later call with the
+    same ``store`` searches that index without training, for all products or for
+    ``product_ids``; :func:`products_like` searches it for free text.
     """
-    store = run_folder(spark, "similar_products")
-    prepared = catalog_prepare(spark, root, country_id)
-    corpus = cat.corpus(prepared)
-    export_corpus(corpus, store)
-    replace_table(_train(corpus), store, "word_vectors")
+    store = store or run_folder(spark, "similar_products")
+    if not VersionedTable(store, "searchable_products").versions(spark):
+        export_corpus(cat.corpus(catalog_prepare(spark, root, country_id)), store)
+        prepared, words = _learned(spark, root, country_id, store)
+        stage = stager(spark, "similar_products_stage")
+        vectors = learned_product_vectors(prepared, words, stage=stage).where(~is_zero("vector"))
+        indexed = stage(vectors, "indexed_products")
+        path = SimilarityIndex.build(*_text_tables(indexed, INDEXED_IDS)).save(f"{store}/indexes/{uuid4().hex}")
+        replace_table(spark.createDataFrame([(path,)], "path string"), store, "current_index")
+        replace_table(indexed, store, "searchable_products")
+    indexed = VersionedTable(store, "searchable_products").read(spark)
+    return describe(approximate_neighbours(indexed, k, _stored_index(spark, store, k), product_ids), indexed)
+
+
+def _stored_index(spark: SparkSession, store: str, k: int) -> SimilarityIndex:
+    if k > INDEXED_IDS:
+        raise ValueError(f"a stored index gives at most {INDEXED_IDS} neighbours, not {k}")
+    return SimilarityIndex.load(spark, VersionedTable(store, "current_index").read(spark).first()["path"])
+
+
+def products_like(spark: SparkSession, store: str, texts: list[str], k: int = NEIGHBOURS) -> DataFrame:
+    """The k nearest products of each search text, from what :func:`similar_products` kept in ``store``."""
     words = VersionedTable(store, "word_vectors").read(spark)
-    stage = stager(spark, "similar_products_stage")
-    replace_table(learned_product_vectors(prepared, words, stage=stage), store, "product_vectors")
-    indexed = VersionedTable(store, "product_vectors").read(spark).where(~is_zero("vector"))
-    item_texts, item_ids = _text_tables(indexed, k)
-    index_path = SimilarityIndex.build(item_texts, item_ids).save(f"{store}/similarity_index")
-    index = SimilarityIndex.load(spark, index_path)
-    neighbours, _ = approximate_neighbours(indexed, k, index)
-    return describe(neighbours, indexed)
+    searches = spark.createDataFrame([(text,) for text in set(texts)], "search string")
+    stage = stager(spark, "products_like")
+    probes = stage(emb.query_vectors(searches, words, LEARNED_DIM, stage=stage), "query_vectors").where(~is_zero("vector"))
+    found = _stored_index(spark, store, k).search(probes.withColumnRenamed("search", "probe"), k)
+    return found.withColumnRenamed("probe", "search")
 
 
 def cohort_search_products(
