@@ -33,11 +33,12 @@ class OrderFlagStore:
             new = new.unionByName(self.table.read(spark))
         self.table.write(new.groupBy("user_id").agg(*(F.max(c).alias(c) for c in (*ORDER_FLAGS, "last_day"))))
 
-    def unmerged(self, orders: DataFrame) -> DataFrame:
-        """Orders of the days after the last merged one: what a resumed run still has to merge."""
+    def unmerged(self, orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+        """What a resumed run still has to merge: all orders if the store is empty, else the
+        qualifying ones of the days after the last merged one."""
         spark = orders.sparkSession
         last = self.table.read(spark).agg(F.max("last_day")).first()[0] if self.table.versions(spark) else None
-        return orders if last is None else orders.where(F.col("date") > F.lit(last))
+        return orders if last is None else orders.where(qualifying_order(window) & (F.col("date") > F.lit(last)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).select("user_id", *ORDER_FLAGS)

@@ -27,12 +27,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for stored results and stream checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. When the session names none,
-    results go under the session's warehouse folder, which is shared storage
-    on a cluster as well; never a machine-local temporary folder.
+    results go under the session's warehouse folder. On a cluster that folder
+    must not be a local path, which other machines could not read.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopsight_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {WORK_DIR_CONF} to a folder that all machines share")
+        root = warehouse.rstrip("/") + "/_shopsight_work"
     return root.rstrip("/")
 
 

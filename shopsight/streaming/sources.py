@@ -11,8 +11,8 @@ from shopsight.sources.storage import _filesystem
 from shopsight.sources.tables import input_path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream one input table in file order, ``files_per_batch`` files per micro-batch.
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream one input table in file order, at most ``files_per_batch`` files per micro-batch.
 
     A table stored as a folder of files is streamed from that folder; a single
     file is streamed through its parent folder with a name filter.
