@@ -1,44 +1,56 @@
 """License scans by patience alignment of texts with license notices.
 
-Words that occur once in the text's passage and once in the notice are anchors. The longest run of
-anchors that is increasing in both is kept, and the gaps between them are aligned in the same way. The
-share of the notice's words that end up aligned is its coverage.
-
-A text is first reduced to the places of words that some notice has, and cut into passages where these
-places are far apart, so repeated notices are found one by one. Whole texts are read, one at a time,
-without a shuffle. Defined results: null, empty and unlicensed texts have a null license and coverage
-0; of equally covered notices the longer one, then the first by name wins; repeated rows are scanned
-one by one.
+A passage is a stretch of a text that holds enough of a notice's words in the notice's order, cut as
+short as it can be, so repeated notices are found one by one. Passages are aligned: words that occur once
+in the passage and once in the notice are anchors, the longest run of anchors that is increasing in both
+is kept, and the gaps between them are aligned in the same way. A gap without anchors gets a longest
+common subsequence. The share of the notice's words that end up aligned is its coverage.
+
+Whole texts are read, one at a time, without a shuffle. Defined results: null, empty and unlicensed texts
+have a null license and coverage 0; of equally covered notices the longer one, then the first by name
+wins; repeated rows are scanned one by one.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.sources.tables import input_path
 
 #: Customary notices by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "MIT": ["Released under the MIT License."],
 }
 MIN_COVERAGE = 0.9
-#: A passage ends where so many words in a row are in no notice.
-GAP = 8
+#: A passage may hold so many other words, or as many as the notice has if that is more.
+OTHERS = 8
+#: Notices under five words say little; between their words only so many others may stand.
+SHORT, OTHERS_IN_SHORT = 5, 2
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
+class Notice(NamedTuple):
+    license: str
+    words: list[str]
+    counts: Counter[str]
+    #: Fewest aligned words, and most words of a passage.
+    needed: int
+    longest: int
+
+
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest subsequence of pairs, sorted by their first number, whose second numbers increase."""
     tails: list[int] = []
@@ -56,6 +68,38 @@ def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def unmatched(text: Iterable[str], notice: list[str]) -> Iterator[int]:
+    """After each word of the text, the notice's words as bits.
+
+    Among the lowest j bits, those that are 0 count the longest common subsequence of the text so far
+    with the notice's first j words.
+    """
+    places: dict[str, int] = defaultdict(int)
+    for j, word in enumerate(notice):
+        places[word] |= 1 << j
+    bits = every = (1 << len(notice)) - 1
+    for word in text:
+        if hits := bits & places.get(word, 0):
+            bits = (bits + hits | bits - hits) & every
+        yield bits
+
+
+def common(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence in both lists."""
+    rows = [(1 << len(notice)) - 1, *unmatched(text, notice)]
+    found, i, j = [], len(text), len(notice)
+    while i and j:
+        low = (1 << j) - 1
+        if (rows[i] & low).bit_count() == (rows[i - 1] & low).bit_count():
+            i -= 1
+        elif text[i - 1] == notice[j - 1]:
+            i, j = i - 1, j - 1
+            found.append((i, j))
+        else:
+            j -= 1
+    return found[::-1]
+
+
 def aligned(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Places of the words that patience alignment matches in both lists."""
     found = []
@@ -65,37 +109,97 @@ def aligned(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
         ours, theirs = Counter(text[a:b]), Counter(notice[c:d])
         place = {w: j for j, w in enumerate(notice[c:d], c) if theirs[w] == 1}
         anchors = increasing([(i, place[w]) for i, w in enumerate(text[a:b], a) if ours[w] == 1 and w in place])
-        found += anchors
         if anchors:
+            found += anchors
             edges = [(a - 1, c - 1), *anchors, (b, d)]
             todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k > i + 1 and m > j + 1]
+        else:
+            found += [(a + i, c + j) for i, j in common(text[a:b], notice[c:d])]
     return sorted(found)
 
 
-def scan(text: str | None, notices: dict[str, list[str]], known: frozenset[str]) -> tuple[str | None, float, int | None, int | None]:
-    """Best notice of a text, its coverage, and the first and last word that it covers."""
-    found = [(i, w) for i, w in enumerate(WORD.findall((text or "").lower())) if w in known]
-    cuts = [0, *(k for k in range(1, len(found)) if found[k][0] - found[k - 1][0] > GAP), len(found)]
-    best = (0.0, 0, None, None, None)
-    for a, b in zip(cuts, cuts[1:]):
-        passage = [w for _, w in found[a:b]]
-        for name, notice in notices.items():
-            if len(passage) < MIN_COVERAGE * len(notice):
+def reached(text: Iterable[str], notice: list[str], enough: int) -> tuple[int, int]:
+    """Length of the longest common subsequence, up to ``enough``, and how many words of the text it takes."""
+    most = at = 0
+    for k, bits in enumerate(unmatched(text, notice), 1):
+        if (n := len(notice) - bits.bit_count()) > most:
+            most, at = n, k
+            if most >= enough:
+                break
+    return most, at
+
+
+def passages(text: list[str], notice: Notice) -> Iterator[tuple[int, int]]:
+    """Start and end of the stretches that hold the notice, from left to right and without overlap."""
+    words, back, start = notice.words, notice.words[::-1], 0
+    while True:
+        most, n = reached(text[start:], words, notice.needed)
+        if most < notice.needed:
+            return
+        first = start + n - reached(reversed(text[start : start + n]), back, most)[1]
+        if start + n - first > notice.longest:
+            start = first + 1
+            continue
+        most, n = reached(text[first : first + notice.longest], words, len(words))
+        end = first + n
+        _, n = reached(reversed(text[max(start, end - notice.longest) : end]), back, len(words))
+        yield end - n, end
+        start = end
+
+
+class Scanner:
+    """Finds notices, given as wordings by license."""
+
+    def __init__(self, notices: dict[str, list[str]] = NOTICES):
+        self.notices = [self._notice(name, WORD.findall(text.lower())) for name, texts in sorted(notices.items()) for text in texts]
+        used = Counter(w for notice in self.notices for w in notice.counts)
+        #: Notices by their rarest words; a text with none of a notice's lacks too many of its words.
+        self.by_word: dict[str, list[int]] = defaultdict(list)
+        for k, notice in enumerate(self.notices):
+            spare = len(notice.words) - notice.needed
+            for word in sorted(notice.counts, key=lambda w: (used[w], -len(w), w)):
+                self.by_word[word].append(k)
+                spare -= notice.counts[word]
+                if spare < 0:
+                    break
+
+    @staticmethod
+    def _notice(name: str, words: list[str]) -> Notice:
+        size = len(words)
+        others = max(OTHERS, size) if size >= SHORT else OTHERS_IN_SHORT
+        return Notice(name, words, Counter(words), math.ceil(round(MIN_COVERAGE * size, 6)), size + others)
+
+    def found(self, text: str | None) -> list[tuple[Notice, list[int]]]:
+        """All notices in a text, each with the places of its aligned words."""
+        words = WORD.findall((text or "").lower())
+        there = set(words)
+        result = []
+        for k in sorted({k for word in there & self.by_word.keys() for k in self.by_word[word]}):
+            notice = self.notices[k]
+            if sum(n for word, n in notice.counts.items() if word in there) < notice.needed:
                 continue
-            places = aligned(passage, notice)
-            if places and (len(places) / len(notice), len(notice)) > best[:2]:
-                best = (len(places) / len(notice), len(notice), name, found[a + places[0][0]][0], found[a + places[-1][0]][0])
-    return (best[2], best[0], best[3], best[4]) if best[0] >= MIN_COVERAGE else (None, 0.0, None, None)
-
-
-def scanned(docs: DataFrame, notices: dict[str, str] = NOTICES, id: str = "doc_id", text: str = "text") -> DataFrame:
+            for a, b in passages(words, notice):
+                places = [a + i for i, _ in aligned(words[a:b], notice.words)]
+                if len(places) >= notice.needed:
+                    result.append((notice, places))
+        return result
+
+    def scan(self, text: str | None) -> tuple[str | None, float, int | None, int | None]:
+        """Best notice of a text, its coverage, and the first and last word that it covers."""
+        found = [(len(places) / len(notice.words), len(places), notice.license, places) for notice, places in self.found(text)]
+        if not found:
+            return None, 0.0, None, None
+        coverage, _, name, places = min(found, key=lambda x: (-x[0], -x[1], x[2], x[3]))
+        return name, coverage, places[0], places[-1]
+
+
+def scanned(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's id with ``license``, ``coverage``, ``first_word`` and ``last_word``."""
-    split = {name: WORD.findall(notice.lower()) for name, notice in sorted(notices.items())}
-    known = frozenset(w for notice in split.values() for w in notice)
+    scanner = Scanner(notices)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([scan(t, split, known) for t in batch["text"]], columns=["license", "coverage", "first_word", "last_word"])
+            found = pd.DataFrame([scanner.scan(t) for t in batch["text"]], columns=["license", "coverage", "first_word", "last_word"])
             yield found.astype({"first_word": "Int64", "last_word": "Int64"}).assign(id=batch["id"].to_numpy())[["id", *found.columns]]
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType)]).add("license", "string").add("coverage", "double")

@@ -114,13 +114,20 @@ def test_every_document_stays_in_the_mix(docs):
 
 
 def test_notice_is_found_in_spite_of_other_words():
-    split = {k: licenses.WORD.findall(v.lower()) for k, v in licenses.NOTICES.items()}
-    known = frozenset(w for words in split.values() for w in words)
-    assert licenses.scan("Some code. Released under the MIT License. The end", split, known) == ("MIT", 1.0, 2, 6)
-    assert licenses.scan(None, split, known) == (None, 0.0, None, None)
+    scan = licenses.Scanner().scan
+    assert scan("Some code. Released under the MIT License. The end") == ("MIT", 1.0, 2, 6)
+    assert scan(None) == (None, 0.0, None, None)
     assert licenses.increasing([(0, 3), (1, 1), (2, 2), (3, 0)]) == [(1, 1), (2, 2)]
 
 
+def test_repeated_words_do_not_hide_a_notice():
+    notice = "Released under the MIT License."
+    scanner = licenses.Scanner()
+    assert scanner.scan(f"{notice} See LICENSE for details.") == ("MIT", 1.0, 0, 4)
+    assert [places for _, places in scanner.found(f"{notice} {notice}")] == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9]]
+    assert len(licenses.aligned(list("abab"), list("abba"))) == 3
+
+
 def test_importance_prefers_the_target(spark):
     rows = [(i, "good words here" if i % 2 else "junk junk junk") for i in range(40)] + [(40, None)]
     docs = spark.createDataFrame(rows, "id long, text string")
