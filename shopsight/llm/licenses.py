@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,14 +27,39 @@ from pyspark.sql import types as T
 
 from shopsight.sources.tables import input_path
 
-#: Customary notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License."],
+#: Names that follow "licensed under" and the like, by SPDX identifier. Other words may stand between.
+NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "GNU Affero General Public License v3", "AGPL version 3", "AGPL v3", "AGPLv3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0", "Apache-2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "BSD-3-Clause"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC-BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA 4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "GNU General Public License v2", "GPL version 2", "GPL v2", "GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "GNU General Public License v3", "GPL version 3", "GPL v3", "GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPL version 2.1", "LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3", "LGPL version 3", "LGPL v3", "LGPLv3"],
+    "MIT": ["the MIT License", "MIT"],
+    "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
 }
+VERBS = ("This work is licensed", "Licensed", "Released", "Distributed", "Available", "Published", "Provided")
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+    "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+#: Headers of source files.
+HEADERS = {
+    "AGPL-3.0": GNU_HEADER.format("program", "Affero ", "3"),
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "GPL-2.0": GNU_HEADER.format("program", "", "2"),
+    "GPL-3.0": GNU_HEADER.format("program", "", "3"),
+    "LGPL-2.1": GNU_HEADER.format("library", "Lesser ", "2.1"),
+    "LGPL-3.0": GNU_HEADER.format("library", "Lesser ", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
+#: Full texts by SPDX identifier, without the parts that copies often lack or change.
+TEXTS = Path(__file__).parent / "license_texts"
 MIN_COVERAGE = 0.9
 #: A passage may hold so many other words, or as many as the notice has if that is more.
 OTHERS = 8
@@ -51,6 +77,18 @@ class Notice(NamedTuple):
     longest: int
 
 
+def customary_notices() -> dict[str, list[str]]:
+    """Short notices in several wordings, file headers and full texts, by SPDX identifier."""
+    notices = defaultdict(list)
+    for name, called in NAMES.items():
+        notices[name] += [f"{verb} under {words}" for verb in VERBS for words in called] + [f"SPDX-License-Identifier: {name}"]
+    for name, header in HEADERS.items():
+        notices[name].append(header)
+    for path in TEXTS.glob("*.txt"):
+        notices[path.stem].append(path.read_text(encoding="utf-8"))
+    return dict(notices)
+
+
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest subsequence of pairs, sorted by their first number, whose second numbers increase."""
     tails: list[int] = []
@@ -148,10 +186,10 @@ def passages(text: list[str], notice: Notice) -> Iterator[tuple[int, int]]:
 
 
 class Scanner:
-    """Finds notices, given as wordings by license."""
+    """Finds notices, given as wordings by license; the customary ones by default."""
 
-    def __init__(self, notices: dict[str, list[str]] = NOTICES):
-        self.notices = [self._notice(name, WORD.findall(text.lower())) for name, texts in sorted(notices.items()) for text in texts]
+    def __init__(self, notices: dict[str, list[str]] | None = None):
+        self.notices = [self._notice(name, WORD.findall(text.lower())) for name, texts in sorted((notices or customary_notices()).items()) for text in texts]
         used = Counter(w for notice in self.notices for w in notice.counts)
         #: Notices by their rarest words; a text with none of a notice's lacks too many of its words.
         self.by_word: dict[str, list[int]] = defaultdict(list)
@@ -170,7 +208,10 @@ class Scanner:
         return Notice(name, words, Counter(words), math.ceil(round(MIN_COVERAGE * size, 6)), size + others)
 
     def found(self, text: str | None) -> list[tuple[Notice, list[int]]]:
-        """All notices in a text, each with the places of its aligned words."""
+        """All notices in a text, in its order, each with the places of its aligned words.
+
+        One whose words nearly all belong to larger ones is a part or a lesser match of them and left out.
+        """
         words = WORD.findall((text or "").lower())
         there = set(words)
         result = []
@@ -182,7 +223,13 @@ class Scanner:
                 places = [a + i for i, _ in aligned(words[a:b], notice.words)]
                 if len(places) >= notice.needed:
                     result.append((notice, places))
-        return result
+        taken: set[int] = set()
+        kept = []
+        for notice, places in sorted(result, key=lambda x: (-len(x[1]), len(x[0].words), x[0].license, x[1])):
+            if len(taken.intersection(places)) < MIN_COVERAGE * len(places):
+                kept.append((notice, places))
+                taken.update(places)
+        return sorted(kept, key=lambda x: (x[1], x[0].license))
 
     def scan(self, text: str | None) -> tuple[str | None, float, int | None, int | None]:
         """Best notice of a text, its coverage, and the first and last word that it covers."""
@@ -193,7 +240,7 @@ class Scanner:
         return name, coverage, places[0], places[-1]
 
 
-def scanned(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id: str = "doc_id", text: str = "text") -> DataFrame:
+def scanned(docs: DataFrame, notices: dict[str, list[str]] | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's id with ``license``, ``coverage``, ``first_word`` and ``last_word``."""
     scanner = Scanner(notices)
 

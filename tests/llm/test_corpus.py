@@ -128,6 +128,28 @@ def test_repeated_words_do_not_hide_a_notice():
     assert len(licenses.aligned(list("abab"), list("abba"))) == 3
 
 
+@pytest.mark.parametrize("name", sorted(path.stem for path in licenses.TEXTS.glob("*.txt")))
+def test_full_license_texts_are_known_by_name(name):
+    text = (licenses.TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+    found = licenses.Scanner().scan(f"Copyright 2020 The Authors\n\n{text.replace('copyright holder', 'firm')}\nimport os")
+    assert found[0] == name and found[1] > 0.95
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("Licensed under the MIT License", "MIT"),
+        ("Licensed under the Apache License 2.0", "Apache-2.0"),
+        ("Distributed under the terms of the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+        (licenses.HEADERS["GPL-2.0"], "GPL-2.0"),
+        ("He came with a license to the MIT and was released under bail", None),
+    ],
+)
+def test_short_notices_have_several_wordings(text, name):
+    assert licenses.Scanner().scan(text)[0] == name
+
+
 def test_importance_prefers_the_target(spark):
     rows = [(i, "good words here" if i % 2 else "junk junk junk") for i in range(40)] + [(40, None)]
     docs = spark.createDataFrame(rows, "id long, text string")
