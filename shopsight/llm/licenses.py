@@ -6,9 +6,10 @@ in the passage and once in the notice are anchors, the longest run of anchors th
 is kept, and the gaps between them are aligned in the same way. A gap without anchors gets a longest
 common subsequence. The share of the notice's words that end up aligned is its coverage.
 
-Whole texts are read, one at a time, without a shuffle. Defined results: null, empty and unlicensed texts
-have a null license and coverage 0; of equally covered notices the longer one, then the first by name
-wins; repeated rows are scanned one by one.
+Whole texts are read, one at a time, without a shuffle. All notices of a text are reported, and the best
+of them: the one with the highest coverage, of equally covered ones the longer one, then the first by
+name. Defined results: null, empty and unlicensed texts have no notices, a null license and coverage 0;
+repeated rows are scanned one by one.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shopsight.sources.tables import input_path
 
@@ -233,25 +235,38 @@ class Scanner:
 
     def scan(self, text: str | None) -> tuple[str | None, float, int | None, int | None]:
         """Best notice of a text, its coverage, and the first and last word that it covers."""
-        found = [(len(places) / len(notice.words), len(places), notice.license, places) for notice, places in self.found(text)]
-        if not found:
-            return None, 0.0, None, None
-        coverage, _, name, places = min(found, key=lambda x: (-x[0], -x[1], x[2], x[3]))
-        return name, coverage, places[0], places[-1]
+        return best(self.found(text))
+
+
+def summary(notice: Notice, places: list[int]) -> tuple[str, float, int, int]:
+    """License, coverage, and the first and last word that it covers."""
+    return notice.license, len(places) / len(notice.words), places[0], places[-1]
+
+
+def best(found: list[tuple[Notice, list[int]]]) -> tuple[str | None, float, int | None, int | None]:
+    if not found:
+        return None, 0.0, None, None
+    return summary(*min(found, key=lambda x: (-len(x[1]) / len(x[0].words), -len(x[1]), x[0].license, x[1])))
 
 
 def scanned(docs: DataFrame, notices: dict[str, list[str]] | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's id with ``license``, ``coverage``, ``first_word`` and ``last_word``."""
+    """Every document's id with its best notice and, in ``notices``, all of them in the text's order.
+
+    A notice has ``license``, ``coverage``, ``first_word`` and ``last_word``.
+    """
     scanner = Scanner(notices)
+    notice = T.StructType().add("license", "string").add("coverage", "double").add("first_word", "long").add("last_word", "long")
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pd.DataFrame([scanner.scan(t) for t in batch["text"]], columns=["license", "coverage", "first_word", "last_word"])
-            yield found.astype({"first_word": "Int64", "last_word": "Int64"}).assign(id=batch["id"].to_numpy())[["id", *found.columns]]
-
-    schema = T.StructType([T.StructField("id", docs.schema[id].dataType)]).add("license", "string").add("coverage", "double")
-    schema = schema.add("first_word", "long").add("last_word", "long")
-    return docs.select(docs[id].alias("id"), docs[text].alias("text")).mapInPandas(find, schema).withColumnRenamed("id", id)
+            found = [scanner.found(t) for t in batch["text"].to_pylist()]
+            chosen = [best(some) for some in found]
+            columns = [pa.array([x[k] for x in chosen], to_arrow_type(field.dataType)) for k, field in enumerate(notice.fields)]
+            every = pa.array([[dict(zip(notice.names, summary(*x))) for x in some] for some in found], to_arrow_type(T.ArrayType(notice)))
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns, every], ["id", *notice.names, "notices"])
+
+    schema = T.StructType([T.StructField("id", docs.schema[id].dataType), *notice.fields]).add("notices", T.ArrayType(notice))
+    return docs.select(docs[id].alias("id"), docs[text].alias("text")).mapInArrow(find, schema).withColumnRenamed("id", id)
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:

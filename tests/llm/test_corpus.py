@@ -150,6 +150,14 @@ def test_short_notices_have_several_wordings(text, name):
     assert licenses.Scanner().scan(text)[0] == name
 
 
+def test_every_notice_of_a_document_is_reported(spark):
+    text = "Code: licensed under the Apache License, Version 2.0. Pictures: licensed under CC BY-NC 4.0."
+    rows = licenses.scanned(spark.createDataFrame([(1, text), (2, None), (3, "No notice.")], "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.license, r.coverage, [tuple(n) for n in r.notices]) for r in rows}
+    both = [("Apache-2.0", 1.0, 1, 7), ("CC-BY-NC-4.0", 1.0, 9, 13)]
+    assert found == {1: ("Apache-2.0", 1.0, both), 2: (None, 0.0, []), 3: (None, 0.0, [])}
+
+
 def test_importance_prefers_the_target(spark):
     rows = [(i, "good words here" if i % 2 else "junk junk junk") for i in range(40)] + [(40, None)]
     docs = spark.createDataFrame(rows, "id long, text string")
