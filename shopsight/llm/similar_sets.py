@@ -1,17 +1,18 @@
 """Exact set-similarity join on word shingles, with set relations used to skip work.
 
-Documents whose shingle sets have a Jaccard similarity of at least the threshold are linked, and every
-document gets the smallest document id that links reach. The steps:
+Documents whose shingle sets have a Jaccard similarity of at least the threshold are linked. Every
+document gets the number of its links and the smallest document id that links reach. The steps:
 
 1. Equal sets become one class, so copies are compared once.
 2. Shingles are ordered from rare to frequent, by counts over all documents in a table of fixed size.
    Two similar sets share one of their first few shingles; only those are indexed.
 3. Each index list has a pivot, its member with the fewest shingles of its own. Every member is
-   compared with the pivots of its lists. Sets that are linked to one pivot are connected: their
-   answers follow from the pivot's, and they are not compared with each other.
+   compared with the pivots of its lists. Sets that are linked to one pivot are connected.
 4. Lists that still hold several components are cut into blocks of equal set size and position.
    Sizes and positions bound the overlap, so whole pairs of blocks are skipped; only members of the
    remaining ones that are not yet connected are compared, exactly.
+5. A set's links can only lead to sets that its pivots' links reach. Those are compared with it exactly,
+   in tiles that count links and keep no pairs.
 
 Before shingles are compared, a sketch of each set bounds how many a pair can share, so whole sets are
 built and moved only for the pairs that can still be linked.
@@ -42,6 +43,9 @@ from shopsight.sources.tables import input_path
 #: Counters for the frequency order; each stands for the shingles of one hash range.
 CELL_BITS = 16
 BITS_PER_KEY = 12
+#: Most sets of a component in one tile, and columns of the matrix that counts their common shingles.
+TILE = 128
+COLUMNS = 8192
 #: Counters in a set's sketch; each stands for the set's shingles of one hash range.
 SKETCH_BITS = 8
 
@@ -90,7 +94,7 @@ def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 n = len(shingles)
                 k = n - (percent * n + 99) // 100 + 1
                 sizes.append(n)
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                digests.append(_digest(shingles))
                 sketches.append(_sketch(shingles))
                 rare.append(shingles[np.lexsort((shingles, counts[_cells(shingles)]))[:k]].view(np.int64) if n else np.empty(0, np.int64))
             cuts = np.cumsum([0, *map(len, rare)])
@@ -104,6 +108,17 @@ def signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
     return docs.mapInArrow(sign, schema)
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents named in ids and few others, told apart by a Bloom filter."""
+    blocks = bloom.blocks_for(ids.count(), BITS_PER_KEY)
+    keys = bloom.built(ids.select(F.xxhash64("id").alias("key")), "key", blocks)
+    return bloom.with_hits(docs.withColumn("key", F.xxhash64("id")), "key", keys, blocks, "wanted").where("wanted").select("id", "text")
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """Shingle sets of the documents named in ids; a Bloom filter spares most others the hashing."""
 
@@ -116,11 +131,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(some), pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(at, 256), lists], ["id", "shingles"])
 
-    blocks = bloom.blocks_for(ids.count(), BITS_PER_KEY)
-    keys = bloom.built(ids.select(F.xxhash64("id").alias("key")), "key", blocks)
-    likely = bloom.with_hits(docs.withColumn("key", F.xxhash64("id")), "key", keys, blocks, "wanted").where("wanted")
     schema = T.StructType([docs.schema["id"]]).add("shingles", T.ArrayType(T.LongType()))
-    found = likely.select("id", "text").mapInArrow(hashed, schema)
+    found = _likely(docs, ids).mapInArrow(hashed, schema)
     return stored(found.join(ids, "id", "left_semi").distinct(), "shingle-sets")
 
 
@@ -178,11 +190,20 @@ def _index(classes: DataFrame) -> DataFrame:
 
 
 def linked_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
-    """Every document's id with ``n_shingles`` and ``component_id``."""
+    """Every document's id with ``n_shingles``, ``component_id`` and ``n_links``, the number of documents linked to it."""
     docs = docs.select(docs[id].alias("id"), docs[text].cast("binary").alias("text"))
+    signed, classes = _components_of(docs, size, percent)
+    counted = _with_links(classes, docs, size, percent).select("digest", "n_links")
+    grouped = _with_components(signed, classes).join(counted, "digest", "left")
+    n_links = F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long")
+    return grouped.select(F.col("id").alias(id), "n_shingles", "component_id", n_links.alias("n_links"))
+
+
+def _components_of(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures of all documents, and the classes of equal sets with their ``component``."""
     signed = stored(signatures(docs, size, percent, shingle_counts(docs, size)), "signatures")
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare")
+        F.min("id").alias("id"), F.first("n").alias("n"), F.count("*").alias("copies"), F.first("rare").alias("rare")
     )
     classes = stored(classes, "set-classes")
     index = _index(classes)
@@ -195,7 +216,8 @@ def linked_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", si
     rest = stored(_linked(_unconnected(index, found, percent), docs, signed, size, percent), "other-links")
     if not rest.isEmpty():
         found = components(links.union(rest))
-    return _with_components(signed, classes, found).withColumnRenamed("id", id)
+    named = classes.select("digest", "id", "copies").join(found.withColumnRenamed("node", "id"), "id", "left")
+    return signed, stored(named.withColumn("component", F.coalesce("component", "id")), "class-components")
 
 
 def without_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -203,8 +225,8 @@ def without_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", siz
 
     Documents without an id, or without words, stay. Rows that repeat an id stay together.
     """
-    found = linked_documents(docs, id, text, size, percent)
-    others = found.where(F.col(id) != F.col("component_id")).select(id).distinct()
+    found = _with_components(*_components_of(docs.select(docs[id].alias("id"), docs[text].cast("binary").alias("text")), size, percent))
+    others = found.where("id != component_id").select(F.col("id").alias(id)).distinct()
     return docs.join(stored(others, "similar-ids"), id, "left_anti").select(docs.columns)
 
 
@@ -229,15 +251,78 @@ def _unconnected(index: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     return left.join(right, ["shingle", "n_b", "pos_b"]).where("of_a != of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _with_components(signed: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+def _with_components(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """Give every document its class's component; documents without words keep to themselves."""
-    named = classes.select("digest", F.col("id").alias("node")).join(found, "node", "left")
-    named = stored(named.select("digest", F.coalesce("component", "node").alias("component")), "class-components")
-    joined = signed.join(named, "digest", "left")
+    joined = signed.join(classes.select("digest", "component"), "digest", "left")
     alone = (F.col("n") == 0) | F.col("component").isNull() | F.col("id").isNull()
-    return joined.select("id", F.col("n").alias("n_shingles"), F.when(alone, F.col("id")).otherwise(F.col("component")).alias("component_id"))
+    component = F.when(alone, F.col("id")).otherwise(F.col("component"))
+    return joined.select("id", "digest", F.col("n").alias("n_shingles"), component.alias("component_id"))
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """For each pair of sets, how many shingles they share."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[columns] > 1
+    rows, columns = rows[shared], (np.cumsum(uses > 1) - 1)[columns[shared]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    total = np.diag([len(s) for s in sets]).astype(np.int64)
+    width = int(columns[-1]) + 1 if len(columns) else 0
+    for low in range(0, width, COLUMNS):
+        a, b = np.searchsorted(columns, [low, low + COLUMNS])
+        part = np.zeros((len(sets), min(COLUMNS, width - low)), np.float32)
+        part[rows[a:b], columns[a:b] - low] = 1
+        product = (part @ part.T).astype(np.int64)
+        np.fill_diagonal(product, 0)
+        total += product
+    return total
+
+
+def _with_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each class's ``digest`` and ``n_links``, how many other documents its documents are linked to.
+
+    The classes of a component are dealt into tiles, and each pair of tiles meets once. Small components
+    share a task's group.
+    """
+    members = classes.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(classes.join(members, "component"), "component-members")
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    tile = F.pmod(F.xxhash64("digest"), tiles).cast("int")
+    groups = members.count() // TILE + 1
+    texts = _likely(docs, members.select("id").distinct()).join(members.withColumn("tiles", tiles).withColumn("tile", tile), "id")
+    met = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    met = met.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
+    group = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(F.xxhash64("component", "low", "high"))
+    met = met.select(group.alias("group"), F.xxhash64("component", "low", "high").alias("pair"), "tile", (F.col("low") == F.col("high")).alias("inner"), "digest", "copies", "text")
+
+    def count(table: pa.Table) -> pa.Table:
+        digests, copies, tile, inner = (table[name].to_pylist() for name in ("digest", "copies", "tile", "inner"))
+        pairs: dict[int, dict[bytes, tuple[int, np.ndarray]]] = {}
+        at = 0
+        for batch in table.select(["text"]).to_batches():
+            for shingles in shingle_sets(batch["text"], size):
+                # An id may stand for several texts; only the one of this class counts.
+                if _digest(shingles) == digests[at]:
+                    pairs.setdefault(table["pair"][at].as_py(), {})[digests[at]] = (at, shingles)
+                at += 1
+        found: list[tuple[bytes, int]] = []
+        for sets in pairs.values():
+            places = [k for k, _ in sets.values()]
+            common = _common([s for _, s in sets.values()])
+            sizes = np.diag(common)
+            linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            np.fill_diagonal(linked, False)
+            if not inner[places[0]]:
+                of = np.array([tile[k] for k in places])
+                linked &= of[:, None] != of
+            found += zip(sets, (linked @ np.array([copies[k] for k in places])).tolist())
+        return pa.table({"digest": pa.array([d for d, _ in found], pa.binary()), "n": pa.array([n for _, n in found], pa.int64())})
+
+    counts = met.groupBy("group").applyInArrow(count, "digest binary, n long").groupBy("digest").agg(F.sum("n").alias("n"))
+    return classes.join(stored(counts, "link-counts"), "digest", "left").select("digest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Components of nearly equal documents in the whole corpus."""
+    """Links and components of nearly equal documents in the whole corpus."""
     return linked_documents(spark.read.parquet(input_path(root, "documents")))

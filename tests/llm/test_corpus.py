@@ -78,8 +78,22 @@ def test_similar_sets_match_all_pairs(docs):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
                     label[a] = min(label[a], label[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.linked_documents(docs).collect()}
-    assert found == {i: (len(s), label[i]) for i, s in sets.items()}
+    links = {a: sum(a != b and bool(s) and 100 * len(s & t) >= 90 * len(s | t) for b, t in sets.items()) for a, s in sets.items()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_sets.linked_documents(docs).collect()}
+    assert found == {i: (len(s), label[i], links[i]) for i, s in sets.items()}
+
+
+def test_links_are_counted_across_tiles(docs, monkeypatch):
+    want = set(similar_sets.linked_documents(docs).collect())
+    monkeypatch.setattr(similar_sets, "TILE", 1)
+    assert set(similar_sets.linked_documents(docs).collect()) == want
+    assert max(r.n_links for r in want) > 2
+
+
+def test_common_shingles_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(similar_sets, "COLUMNS", 2)
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5, 6], [2, 3, 4, 5, 7], [8])]
+    assert similar_sets._common(sets).tolist() == [[6, 4, 0], [4, 5, 0], [0, 0, 1]]
 
 
 def test_shards_give_every_sequence_back(spark, docs, tmp_path):
