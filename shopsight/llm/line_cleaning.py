@@ -6,8 +6,8 @@ A line fails when it
   allowed) nor breaks off after a whole one,
 - shouts: over a third of its words carry a run of two or more ``!`` or ``?``,
 - is navigation: at least one ``|``, ``»``, ``›`` or ``•`` for every four words,
-- is boilerplate: special characters make over a twentieth of it, or it holds a stock phrase
-  of web templates.
+- is boilerplate: special characters make over a twentieth of it, or stock phrases of web templates
+  at least a tenth. A long paragraph that mentions one stays.
 
 Blank lines carry no text and stay. A document is rejected when the failing lines hold over half of
 its characters, or when it fails one of the base rules: under 20 words, or over 30 % of its words
@@ -55,7 +55,7 @@ MAX_LOST = 0.5
 def line_passes(line: Column) -> Column:
     """Whether one line passes the punctuation, navigation and boilerplate rules."""
     blank = ~line.rlike(r"[^\x20\x09-\x0D]")
-    fails = let(F.lower(line), holds_stock_phrase) | (line.rlike(UNUSUAL) & overuses_marks(line))
+    fails = let(F.lower(line), is_stock_phrase) | (line.rlike(UNUSUAL) & overuses_marks(line))
     return blank | ((line.rlike(SENTENCE_END) | line.rlike(SENTENCE_BREAK)) & ~fails)
 
 
@@ -68,8 +68,10 @@ def overuses_marks(line: Column) -> Column:
     return shouts | navigation | (count_chars(line, SYMBOLS) * 20 > F.length(line))
 
 
-def holds_stock_phrase(line: Column) -> Column:
-    return reduce(or_, [line.contains(phrase) for phrase in STOCK_PHRASES])
+def is_stock_phrase(line: Column) -> Column:
+    """Whether stock phrases make up a good part of a line in lower case."""
+    rest = F.regexp_replace(line, "|".join(STOCK_PHRASES), "")
+    return reduce(or_, [line.contains(phrase) for phrase in STOCK_PHRASES]) & ((F.length(line) - F.length(rest)) * 10 >= F.length(line))
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:

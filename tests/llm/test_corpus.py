@@ -48,6 +48,13 @@ def test_failing_lines_go_and_mostly_failing_documents_too(spark):
     assert [tuple(r) for r in kept] == [(1, PROSE)]
 
 
+def test_a_stock_phrase_fails_only_short_lines(spark):
+    article = f"{PROSE} After that winter she wanted to read more books, and one of them was about JavaScript. {PROSE.lower().replace('e', 'a')}"
+    rows = [(1, article), (2, f"{article}\nCopyright 2020 The Shop. All rights reserved.\nPlease enable JavaScript to view this page.")]
+    kept = line_cleaning.clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, article), (2, article)]
+
+
 def test_copies_match_their_digests(docs):
     groups = collections.defaultdict(list)
     for i, t in enumerate(_texts()):
