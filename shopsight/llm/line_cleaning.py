@@ -2,8 +2,8 @@
 
 A line fails when it
 
-- is no sentence: it neither ends like one (``.``, ``!``, ``?``, ``…``, ``:`` or ``;``, closing quotes
-  allowed) nor breaks off after a whole one,
+- is no sentence: it neither ends like one (``.``, ``!``, ``?``, ``…``, ``:`` or ``;``, or their
+  like in other scripts, closing quotes allowed) nor breaks off after a whole one,
 - shouts: over a third of its words carry a run of two or more ``!`` or ``?``,
 - is navigation: at least one ``|``, ``»``, ``›`` or ``•`` for every four words,
 - is boilerplate: special characters make over a twentieth of it, or stock phrases of web templates
@@ -32,8 +32,11 @@ from shopsight.sources.tables import input_path
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•"
 UNUSUAL = r"[!?]{2}|[|»›•#*$%&<>]"
-SENTENCE_BREAK = r"[.!?…][\"'”’»)\]]* [^\x20\x09-\x0D]"
-SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*[\x20\x09-\x0D]*$"
+#: Full stops and question marks of Indic, Arabic, Ethiopic, Armenian, Burmese and Khmer script, and of Chinese and Japanese.
+STOPS = "।॥۔؟።፧։။។"
+WIDE_STOPS = "。！？"
+SENTENCE_BREAK = rf"[.!?…{STOPS}][\"'”’»)\]]* [^\x20\x09-\x0D]|[{WIDE_STOPS}][\"'”’»)\]」』）]*[^\x20\x09-\x0D\"'”’»)\]」』）]"
+SENTENCE_END = rf"[.!?…:;؛：；{STOPS}{WIDE_STOPS}][\"'”’»)\]」』）]*[\x20\x09-\x0D]*$"
 STOCK_PHRASES = (
     "lorem ipsum",
     "javascript",

@@ -55,6 +55,13 @@ def test_a_stock_phrase_fails_only_short_lines(spark):
     assert sorted(tuple(r) for r in kept) == [(1, article), (2, article)]
 
 
+def test_sentences_end_in_other_scripts_too(spark):
+    lines = ["यह एक वाक्य है।", "এটি একটি বাক্য।", "یہ ایک جملہ ہے۔", "هل هذه جملة؟", "这是一个句子。", "यह एक वाक्य है। यह दूसरा", "这是句子。这是", "यह एक शीर्षक"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    passes = {r.id: r.passes for r in rows.select("id", line_cleaning.line_passes(F.col("line")).alias("passes")).collect()}
+    assert passes == {i: i < 7 for i in range(8)}
+
+
 def test_copies_match_their_digests(docs):
     groups = collections.defaultdict(list)
     for i, t in enumerate(_texts()):
