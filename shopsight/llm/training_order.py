@@ -16,12 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.packing import SEQUENCE_LENGTH, cut_pieces, encoded, with_offsets
+from shopsight.llm.packing import SEQUENCE_LENGTH, encoded, with_offsets
 from shopsight.llm.scratch import scratch_path
 from shopsight.llm.tokens import ID_TYPE, word_vocabulary
 from shopsight.sources.tables import input_path
@@ -32,6 +31,7 @@ KEY = 20_240_229
 SEQUENCES_PER_SHARD = 4096
 PADDING_ID = 0
 RECORD_END = "\n"
+RECORDS_AT_ONCE = 256
 #: Spark numbers the files of a folder by partition, which is the shard.
 SHARD_NAME = r"/part-(\d+)-[^/]*$"
 
@@ -60,12 +60,36 @@ def permuted(ids: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def slot_of(sequence_id: Column, n: int, key: int = KEY) -> Column:
-    @F.pandas_udf("long")
-    def slots(ids: pd.Series) -> pd.Series:
-        return pd.Series(permuted(ids.to_numpy(), n, key))
+def placed_pieces(placed: DataFrame, n: int, length: int, per_shard: int, key: int, with_ids: bool = False) -> DataFrame:
+    """Documents of :func:`with_offsets` cut at multiples of length, each piece with its slot and shard.
 
-    return slots(sequence_id)
+    ``start`` counts the document's ids before the piece, ``offset`` those before it in its sequence. The
+    pieces of a batch follow each other in its ids, so none is copied.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, sizes = (batch.column(i).to_numpy() for i in (1, 2))
+            crossed = np.where(sizes > 0, (first + sizes - 1) // length - first // length + 1, 0)
+            row = np.repeat(np.arange(len(first)), crossed)
+            sequence = first[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(crossed) - crossed, crossed)
+            begin = np.maximum(first[row], sequence * length)
+            sizes = np.minimum((first + sizes)[row], (sequence + 1) * length) - begin
+            slots = permuted(sequence, n, key)
+            columns = [batch.column(0).take(pa.array(row)), begin - first[row], sizes, sequence, slots, slots // per_shard, begin % length]
+            if with_ids:
+                texts = batch.column(3)
+                at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset] if len(texts) else 0
+                bounds = at + np.concatenate([[0], np.cumsum(sizes)]) * ID_TYPE.itemsize
+                buffers = [None, pa.py_buffer(bounds.astype(np.int32)), texts.buffers()[2]]
+                columns.append(pa.Array.from_buffers(pa.binary(), len(sizes), buffers))
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    numbers = ["start", "length", "sequence_id", "slot", "shard", "offset"]
+    names = ["id", *numbers, *(["ids"] if with_ids else [])]
+    rows = placed.select("id", "first", "n_tokens", *(["ids"] if with_ids else []))
+    schema = rows.select("id", *(F.lit(0).cast("long").alias(c) for c in numbers), *names[7:]).schema
+    return rows.mapInArrow(cut, schema)
 
 
 def records(pieces: DataFrame, shards: int, length: int = SEQUENCE_LENGTH, padding: int = PADDING_ID) -> DataFrame:
@@ -77,6 +101,7 @@ def records(pieces: DataFrame, shards: int, length: int = SEQUENCE_LENGTH, paddi
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slot = None
         held: list[bytes] = []
+        done: list[bytes] = []
 
         def record() -> bytes:
             ids = np.full(length, padding, ID_TYPE)
@@ -85,16 +110,17 @@ def records(pieces: DataFrame, shards: int, length: int = SEQUENCE_LENGTH, paddi
             return ids.tobytes()
 
         for batch in batches:
-            done = []
-            for new_slot, ids in zip(batch["slot"].to_pylist(), batch["ids"].to_pylist()):
+            for new_slot, ids in zip(batch["slot"].to_pylist(), batch["ids"]):
                 if held and new_slot != slot:
                     done.append(record())
                     held.clear()
+                if len(done) == RECORDS_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], ["record"])
+                    done.clear()
                 slot = new_slot
-                held.append(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], ["record"])
+                held.append(ids.as_py())
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([record()], pa.binary())], ["record"])
+            yield pa.RecordBatch.from_arrays([pa.array([*done, record()], pa.binary())], ["record"])
 
     placed = pieces.repartitionById(max(1, shards), F.col("shard").cast("int"))
     return placed.sortWithinPartitions("slot", "offset").select("slot", "ids").mapInArrow(join, "record binary")
@@ -111,28 +137,19 @@ def write_shards(
     n_tokens = placed.agg(F.sum("n_tokens")).first()[0] or 0
     n = -(-n_tokens // length)
 
-    def in_order(pieces: DataFrame) -> DataFrame:
-        slots = pieces.withColumn("slot", slot_of(F.col("sequence_id"), n, key))
-        return slots.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("long"))
-
-    pieces = in_order(cut_pieces(placed, length, ID_TYPE).select("sequence_id", "offset", "ids"))
+    pieces = placed_pieces(placed, n, length, per_shard, key, with_ids=True).select("slot", "shard", "offset", "ids")
     lines = records(pieces, -(-n // per_shard), length).select(F.col("record").cast("string").alias("value"))
     lines.write.option("lineSep", RECORD_END).text(path)
 
-    first, end = F.col("first"), F.col("first") + F.col("n_tokens")
-    crossed = F.sequence(F.floor(first / length), F.floor((end - 1) / length))
-    spans = placed.select(F.col("id").alias("doc_id"), "first", "n_tokens", F.explode(crossed).alias("sequence_id"))
-    begin = F.greatest(F.col("first"), F.col("sequence_id") * length)
-    stop = F.least(F.col("first") + F.col("n_tokens"), (F.col("sequence_id") + 1) * length)
     stride = length * ID_TYPE.itemsize + len(RECORD_END)
-    return in_order(spans.withColumns({"begin": begin, "stop": stop})).select(
-        "doc_id",
-        (F.col("begin") - F.col("first")).alias("start"),
-        (F.col("stop") - F.col("begin")).alias("length"),
+    return placed_pieces(placed, n, length, per_shard, key).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        "length",
         "sequence_id",
         "slot",
         "shard",
-        ((F.col("slot") % per_shard) * stride + (F.col("begin") % length) * ID_TYPE.itemsize).alias("byte_offset"),
+        ((F.col("slot") % per_shard) * stride + F.col("offset") * ID_TYPE.itemsize).alias("byte_offset"),
     )
 
 
