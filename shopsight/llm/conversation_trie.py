@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,13 +89,15 @@ def _cut(blocks: DataFrame, measures: list[str]) -> DataFrame:
     return blocks.select(F.explode(F.transform("turns", node)).alias("node"), *measures).select("node.*", *measures)
 
 
-def _nodes(blocks: DataFrame, measures: dict[str, tuple[str, str]]) -> DataFrame:
-    """All nodes but the root, with measures over their members: name -> (aggregate, column of blocks)."""
+def _nodes(blocks: DataFrame, branching: DataFrame, measures: dict[str, tuple[str, str]]) -> DataFrame:
+    """All nodes but the root, with measures over their members: name -> (aggregate, column of blocks).
+
+    ``branching`` holds the keys after which members go on with different blocks.
+    """
     found = [F.call_function(kind, F.col(value)).alias(name) for name, (kind, value) in measures.items()]
     again = [F.call_function(kind, F.col(name)).alias(name) for name, (kind, _) in measures.items()]
     content = [F.first(c).alias(c) for c in ("turns", "start_bytes")]
     shared = stored(blocks.groupBy(*START, *END).agg(*content, *found), "shared-blocks")
-    branching = stored(shared.groupBy(*START).count().where("count > 1").drop("count"), "branching")
     same = _cut(shared.join(branching, START, "left_anti"), list(measures))
     apart = _cut(shared.join(branching, START, "left_semi"), list(measures))
     of_node = [c for c in apart.columns if c not in measures]
@@ -107,36 +110,40 @@ def joined_digests(rows: DataFrame, keys: list[str], value: str, at_once: int =
     A key may have any number of values. They are joined in stretches first, in many tasks; then the
     stretches of a key pass through one hash, which can't be computed in parts.
     """
-    group = F.struct(*keys)
-    placed = with_running(rows.select(group.alias("group"), value), "group", [value], {"place": ("sum", F.lit(1).cast("long"))})
-    stretches = placed.groupBy("group", F.floor((F.col("place") - 1) / at_once).alias("stretch")).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(value)), lambda v: v.cast("string")), ",").alias("text")
-    )
+    n = len(keys)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, state = None, None
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = []
-            for new, stretch, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                if stretch == 0:
-                    if state:
-                        done.append((key, state.hexdigest()))
-                    key, state = new, hashlib.sha256()
+            for key, same in groupby(zip(*(c.to_pylist() for c in batch.columns)), lambda r: r[:n]):
+                for some in batched((r[n] for r in same), at_once):
+                    done.append((*key, some[0], ",".join(map(str, some))))
+            yield _rows(done, [*batch.schema.types, pa.string()], [*batch.schema.names, "text"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, state, types = None, None, []
+        for batch in batches:
+            done, types = [], batch.schema.types[:n]
+            for *key, text in zip(*(batch.column(i).to_pylist() for i in (*range(n), n + 1))):
+                if key == last:
+                    state.update(b"," + text.encode())
                 else:
-                    state.update(b",")
-                state.update(text.encode())
-            yield _digests(done, batch.schema.field(0).type)
+                    if state:
+                        done.append((*last, state.hexdigest()))
+                    last, state = key, hashlib.sha256(text.encode())
+            yield _rows(done, [*types, pa.string()], [*keys, "sha256"])
         if state:
-            yield _digests([(key, state.hexdigest())], batch.schema.field(0).type)
+            yield _rows([(*last, state.hexdigest())], [*types, pa.string()], [*keys, "sha256"])
 
-    ordered = stretches.repartition("group").sortWithinPartitions("group", "stretch")
-    schema = ordered.select("group", F.lit("").alias("sha256")).schema
-    return ordered.select("group", "stretch", "text").mapInArrow(digest, schema).select("group.*", "sha256")
+    ordered = rows.select(*keys, value).repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+    stretches = ordered.mapInArrow(join, ordered.withColumn("text", F.lit("")).schema)
+    stretches = stretches.repartition(*keys).sortWithinPartitions(*keys, value)
+    return stretches.mapInArrow(digest, rows.select(*keys, F.lit("").alias("sha256")).schema)
 
 
-def _digests(rows: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
-    columns = [pa.array([r[0] for r in rows], key_type), pa.array([r[1] for r in rows], pa.string())]
-    return pa.RecordBatch.from_arrays(columns, ["group", "sha256"])
+def _rows(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
 def prefix_trie(
@@ -159,17 +166,19 @@ def prefix_trie(
     blocks = stored(_blocks(placed, block_turns), "turn-blocks")
 
     zero = F.lit(0).cast("long")
-    whole = placed.groupBy("conv").agg(F.bit_xor("hash1").alias("key1"), F.bit_xor("hash2").alias("key2"), F.sum("bytes").alias("total"))
+    parts = placed.select("conv", "hash1", "hash2", "bytes")
     if conversations is not None:
-        silent = conversations.select(F.col(conversations.columns[0]).alias("conv")).dropna().distinct().join(whole, "conv", "left_anti")
-        whole = whole.unionByName(silent.select("conv", *(zero.alias(c) for c in ("key1", "key2", "total"))))
+        named = conversations.select(F.col(conversations.columns[0]).alias("conv")).dropna()
+        parts = parts.unionByName(named.select("conv", *(zero.alias(c) for c in ("hash1", "hash2", "bytes"))))
+    whole = parts.groupBy("conv").agg(F.bit_xor("hash1").alias("key1"), F.bit_xor("hash2").alias("key2"), F.sum("bytes").alias("total"))
     whole = stored(whole, "conversation-ends")
 
     # Nodes with their members, and the part of its path that each conversation owns.
     root = whole.agg(F.min("conv").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
     at_root = {"depth": 0, "bytes": 0, "bytes_before": 0, "key1": 0, "key2": 0}
     root = root.withColumns({c: F.lit(n).cast("long") for c, n in at_root.items()})
-    nodes = _nodes(blocks.withColumn("one", F.lit(1).cast("long")), {"conv_id": ("min", "conv"), "n_convs": ("sum", "one")})
+    branching = stored(blocks.select(*START, *END).distinct().groupBy(*START).count().where("count > 1").drop("count"), "branching")
+    nodes = _nodes(blocks.withColumn("one", F.lit(1).cast("long")), branching, {"conv_id": ("min", "conv"), "n_convs": ("sum", "one")})
     nodes = stored(nodes.unionByName(root, allowMissingColumns=True), "nodes")
     top = F.struct("depth", *PARENT)
     owned = nodes.groupBy("conv_id").agg(F.min(top).alias("top"), F.max("depth").alias("deepest"), F.sum("bytes").alias("owned"))
@@ -189,7 +198,7 @@ def prefix_trie(
 
     # Sums over the members of each node.
     sums = {"sum_total": ("sum", "total"), "sum_owned": ("sum", "owned"), "n_leaves": ("sum", "leaf")}
-    of_members = _nodes(blocks.join(owners, "conv"), sums).select(*KEY, *sums)
+    of_members = _nodes(blocks.join(owners, "conv"), branching, sums).select(*KEY, *sums)
     of_all = owners.agg(*(F.sum(value).alias(name) for name, (_, value) in sums.items())).select(zero.alias("key1"), zero.alias("key2"), *sums)
 
     parents = nodes.select(*(F.col(k).alias(p) for p, k in zip(PARENT, KEY)), F.col("conv_id").alias("parent_of_top"))
