@@ -26,6 +26,8 @@ class AnalysisWindow:
 
 
 DEFAULT_WINDOW = AnalysisWindow()
+# Every day with a four-digit year.
+ALL_DAYS = AnalysisWindow(_dt.date(1000, 1, 1), _dt.date.max)
 
 # Text ids the funnel uses for visitors that are not logged in.
 ANONYMOUS_USER_IDS = ("0", "NOT_SET", "not_yet")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shopsight.config import (
     ANONYMOUS_USER_IDS,
-    COUNTER_PREFIX,
     EXPORT_PLATFORMS,
     SEGMENT_N_FOOD_N_QC,
     SEGMENT_N_FOOD_Y_QC,
@@ -51,11 +50,6 @@ def type_allowed(c: str | Column, excluded_ids) -> Column:
     return c.isNotNull() & ~c.isin(*excluded_ids)
 
 
-def counters_flag(lines, prefix: str = COUNTER_PREFIX) -> Column:
-    """1 when one of the business-line counters is above 0, else 0."""
-    return F.when(any_above_zero([prefix + line for line in lines]), 1).otherwise(0)
-
-
 def decode_platform(c: str | Column = "export_id", mapping=EXPORT_PLATFORMS) -> Column:
     """Export id to platform name; unknown or NULL ids give NULL."""
     c = col_of(c)

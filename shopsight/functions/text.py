@@ -26,7 +26,7 @@ FOLD_EXCEPTIONS = {
     "ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
     "ø": "o", "Ø": "O", "ð": "d", "đ": "d", "Ð": "D", "Đ": "D",
     "ł": "l", "Ł": "L", "þ": "th", "Þ": "Th", "ı": "i",
-    "ħ": "h", "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ŋ": "n", "Ŋ": "N", "ĸ": "k",
+    "ħ": "h", "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ŋ": "ng", "Ŋ": "NG", "ĸ": "k", "µ": "u",
 }
 NO_BREAK_SPACE = "\u00a0"
 
@@ -36,15 +36,12 @@ def _latin_fold_table() -> dict[str, str]:
 
     The rule: decompose (NFKD) and keep the ASCII letters, so ``á`` gives
     ``a`` and ``ĳ`` gives ``ij``; the exceptions above cover letters that do
-    not decompose. Letters with no Latin base (the micro sign) stay as they are.
+    not decompose, and the micro sign.
     """
-    table = {}
+    table = dict(FOLD_EXCEPTIONS)
     for code in range(0x00C0, 0x0180):
         ch = chr(code)
-        if not unicodedata.category(ch).startswith("L"):
-            continue
-        if ch in FOLD_EXCEPTIONS:
-            table[ch] = FOLD_EXCEPTIONS[ch]
+        if ch in table or not unicodedata.category(ch).startswith("L"):
             continue
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if c.isascii() and c.isalpha())
         if base:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.config import (
+    ALL_DAYS,
     BUSINESS_LINES,
     COUNTER_PREFIX,
     DEFAULT_WINDOW,
@@ -56,13 +57,19 @@ def order_flags(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> D
     Flags are maxima, which repeated rows cannot change, so the rows are not
     deduplicated first.
     """
-    return (
-        orders.where(_is_window_order(window))
-        .groupBy("user_id")
-        .agg(
-            F.max(flag(any_above_zero(_counters(FOOD_LINES)))).alias("has_food"),
-            F.max(flag(any_above_zero(_counters(GROCERY_LINES)))).alias("has_qc"),
-        )
+    return _food_and_grocery(orders.where(_is_window_order(window)), "user_id")
+
+
+def monthly_order_flags(orders: DataFrame) -> DataFrame:
+    """As :func:`order_flags`, for every account and calendar month with retail orders."""
+    month = F.trunc("date", "month").alias("month")
+    return _food_and_grocery(orders.where(_is_window_order(ALL_DAYS)), "user_id", month)
+
+
+def _food_and_grocery(orders: DataFrame, *keys) -> DataFrame:
+    return orders.groupBy(*keys).agg(
+        F.max(flag(any_above_zero(_counters(FOOD_LINES)))).alias("has_food"),
+        F.max(flag(any_above_zero(_counters(GROCERY_LINES)))).alias("has_qc"),
     )
 
 

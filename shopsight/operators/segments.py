@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.config import (
+    ALL_DAYS,
     ANONYMOUS_USER_IDS,
     BUYING_FLAGS,
     DEFAULT_WINDOW,
@@ -17,8 +18,8 @@ from shopsight.config import (
 )
 from shopsight.functions.codes import any_above_zero, flag, segment
 from shopsight.functions.text import clean_text
-from shopsight.operators.funnel import ROLLUP_COLUMNS, funnel_rollup
-from shopsight.operators.orders import ORDER_FLAGS, order_history
+from shopsight.operators.funnel import ROLLUP_COLUMNS, active_sessions, funnel_rollup
+from shopsight.operators.orders import ORDER_FLAGS, monthly_order_flags, order_history
 from shopsight.operators.searches import unified_searches
 
 SEGMENT_COLUMNS = ROLLUP_COLUMNS + ORDER_FLAGS + ("segment",)
@@ -40,18 +41,6 @@ def attach_order_history(rollup: DataFrame, history: DataFrame) -> DataFrame:
     ).withColumn("segment", segment("has_food", "has_qc"))
 
 
-def attach_users(rollup: DataFrame, users: DataFrame) -> DataFrame:
-    """Left lookup of live accounts by text id; it adds no column and drops no row.
-
-    Kept for completeness of the account model: the segment build does not
-    call it, because deleted accounts still get segments.
-    """
-    live = users.where(F.col("is_deleted") == F.lit(False)).select(
-        F.col("user_id").cast("string").alias("_account")
-    ).distinct()
-    return rollup.join(live, rollup["user_id"] == live["_account"], "left").drop("_account")
-
-
 def active_users(users: DataFrame) -> DataFrame:
     """Distinct (user, customer, registration day) rows not marked deleted."""
     return (
@@ -92,9 +81,14 @@ def non_buyers(segments: DataFrame) -> DataFrame:
     return segments.where(keep).withColumn("product_interaction", flag(any_above_zero(INTEREST_FLAGS)))
 
 
+def interested_rows(segments: DataFrame) -> DataFrame:
+    """The non-buyer rows with product interest; an account has one for each of its verticals."""
+    return non_buyers(segments).where(F.col("product_interaction") == 1)
+
+
 def cohort_users(segments: DataFrame) -> DataFrame:
     """Distinct accounts of the non-buyer rows with product interest."""
-    return non_buyers(segments).where(F.col("product_interaction") == 1).select("user_id").distinct()
+    return interested_rows(segments).select("user_id").distinct()
 
 
 def cohort_counts(segments: DataFrame, by=()) -> DataFrame:
@@ -118,8 +112,9 @@ def cohort_counts_approx(segments: DataFrame, rsd: float = 0.01) -> DataFrame:
 def cohort_searches(searches: DataFrame, cohort: DataFrame, headers: DataFrame) -> DataFrame:
     """Searches of cohort accounts with their session's country.
 
-    A semi join keeps each search once whatever the cohort table holds, and with
-    no aggregation on either side a busy account can be split over tasks. The
+    A semi join keeps each search once however often the cohort names its account.
+    If the cohort comes straight from a stored table, with no aggregation on
+    either side, a busy account can be split over tasks. The
     header lookup matches the stored platform of the search against the
     decoded platform of the header, and headers are unique per key.
     """
@@ -191,3 +186,45 @@ def segment_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def segment_history(funnel: DataFrame, orders: DataFrame) -> DataFrame:
+    """The segment of every account in each calendar month in which it was active.
+
+    The month is a grouping key, so one pass over each table serves all months.
+    """
+    months = active_sessions(funnel, ALL_DAYS).select("user_id", F.trunc("date", "month").alias("month")).distinct()
+    flags = monthly_order_flags(orders).withColumn("user_id", F.col("user_id").cast("string"))
+    known = (F.coalesce(c, F.lit(0)) for c in ("has_food", "has_qc"))
+    return months.join(flags, ["user_id", "month"], "left").select("user_id", "month", segment(*known).alias("segment"))
+
+
+def study_counts(segments: DataFrame, searches: DataFrame) -> DataFrame:
+    """Non-buying accounts and their searches per segment and product interest.
+
+    Searches are counted per account before they meet the segments.
+    """
+    accounts = non_buyers(segments).select("segment", "product_interaction", "user_id").distinct()
+    counts = searches.groupBy("user_id").agg(F.count("*").alias("n"))
+    return (
+        accounts.join(counts, "user_id", "left")
+        .groupBy("segment", "product_interaction")
+        .agg(F.count("*").alias("n_users"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_searches"))
+    )
+
+
+def funnel_dropoff(segments: DataFrame) -> DataFrame:
+    """Where interested non-buyers stop in each vertical: accounts and their share for every funnel step.
+
+    An account stops at the last step that it took in the vertical, in any country.
+    """
+    mine = segments.join(interested_rows(segments).select("user_id"), "user_id", "left_semi")
+    step = F.greatest(*(F.when(F.col(c) > 0, F.lit(i)).otherwise(F.lit(0)) for i, c in enumerate(ROLLUP_FLAGS, 1)))
+    stops = mine.groupBy("vertical", "user_id").agg(F.max(step).alias("last"))
+    steps = [
+        F.struct(
+            F.lit(i).alias("step_no"), F.lit(c.removesuffix("_dummy")).alias("step"), F.count_if(F.col("last") == i).alias("n_users")
+        )
+        for i, c in enumerate(ROLLUP_FLAGS, 1)
+    ]
+    counts = stops.groupBy("vertical").agg(F.count("*").alias("n_all"), F.array(*steps).alias("steps"))
+    rows = counts.select("vertical", "n_all", F.explode("steps").alias("s")).select("vertical", "s.*", "n_all")
+    return rows.withColumn("share", F.col("n_users") / F.col("n_all")).drop("n_all")

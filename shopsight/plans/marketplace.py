@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopsight.config import DEFAULT_WINDOW, AnalysisWindow
+from shopsight.config import DEFAULT_COUNTRY_ID, DEFAULT_WINDOW, GROCERY_LINES, AnalysisWindow
+from shopsight.operators import demand as dm
 from shopsight.operators import funnel as fn
 from shopsight.operators import orders as od
 from shopsight.operators import searches as sr
 from shopsight.operators import segments as sg
-from shopsight.sources.storage import read_stored, replace_table, run_folder
+from shopsight.operators.catalog import catalog_prepare, catalog_scan, corpus
+from shopsight.sources.storage import data_store, read_stored, replace_table
 from shopsight.sources.tables import read_input
 
 SEGMENT_INPUTS = ("funnel", "menu_searches", "partner_snapshots", "nested_searches", "sessions", "customer_orders")
@@ -126,11 +129,12 @@ def segment_flag_counts(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) ->
 
 
 def cohort_searches_from(
-    spark: SparkSession, root: str, segments: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW
+    spark: SparkSession, root: str, segments: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW, searches: DataFrame | None = None
 ) -> DataFrame:
-    """The search extract for the cohort taken from a given segment table."""
+    """The search extract for the cohort taken from a stored segment table."""
     headers = sr.session_headers(read_input(spark, root, "sessions"), window)
-    return sg.cohort_searches(_searches(spark, root, window), sg.cohort_users(segments), headers)
+    searches = _searches(spark, root, window) if searches is None else searches
+    return sg.cohort_searches(searches, sg.interested_rows(segments), headers)
 
 
 def build_segments(spark, root, store: str, window: AnalysisWindow = DEFAULT_WINDOW) -> str:
@@ -148,23 +152,62 @@ def extract_cohort_searches(spark, root, store: str, window: AnalysisWindow = DE
     return replace_table(cohort_searches_from(spark, root, segments, window), store, "cohort_searches")
 
 
-def store_user_segments(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Build the segment table, replace the stored copy whole, and read it back."""
-    store = run_folder(spark, "user_segments")
+def stored_segments(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Build the segment table, replace the data set's stored copy whole, and read it back."""
+    store = data_store(spark, root)
     build_segments(spark, root, store, window)
     return read_stored(spark, store, "user_segments")
 
 
 def cohort_searches(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Segment build then search extract, through stored tables, read back."""
-    store = run_folder(spark, "cohort_searches")
+    """Segment build then search extract, each replacing the data set's stored table."""
+    store = data_store(spark, root)
     build_segments(spark, root, store, window)
     extract_cohort_searches(spark, root, store, window)
     return read_stored(spark, store, "cohort_searches")
 
 
+def cohort_study(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The whole study in one run: accounts and searches per segment and product interest.
+
+    The search log is built once and stored. The segments are built from it and replace the stored
+    table; the counts and the cohort's searches, which are stored too, are taken from that table.
+    """
+    store = data_store(spark, root)
+    replace_table(_searches(spark, root, window), store, "search_log")
+    searches = read_stored(spark, store, "search_log")
+    rollup = fn.funnel_rollup(read_input(spark, root, "funnel"), searches, window)
+    replace_table(sg.attach_order_history(rollup, order_history(spark, root, window)), store, "user_segments")
+    segments = read_stored(spark, store, "user_segments")
+    replace_table(cohort_searches_from(spark, root, segments, window, searches), store, "cohort_searches")
+    return sg.study_counts(segments, searches)
+
+
+def cohort_funnel_dropoff(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    return sg.funnel_dropoff(stored_segments(spark, root, window))
+
+
+def segment_history(spark, root) -> DataFrame:
+    return sg.segment_history(read_input(spark, root, "funnel"), read_input(spark, root, "customer_orders"))
+
+
+def search_outcomes(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    return dm.search_outcomes(_searches(spark, root, window), window_scan(spark, root, window))
+
+
 def _cohort_search_rows(spark, root, window: AnalysisWindow) -> DataFrame:
-    return cohort_searches_from(spark, root, user_segments(spark, root, window), window)
+    return cohort_searches_from(spark, root, stored_segments(spark, root, window), window)
+
+
+def catalog_gaps(
+    spark, root, window: AnalysisWindow = DEFAULT_WINDOW, country_id: int = DEFAULT_COUNTRY_ID, verticals=GROCERY_LINES
+) -> DataFrame:
+    """Grocery terms of the interested non-buyers that no catalogue product answers."""
+    terms = cohort_search_terms(spark, root, window).where(F.col("vertical").isin(*verticals))
+    replace_table(terms, data_store(spark, root), "grocery_terms")
+    names = corpus(catalog_prepare(catalog_scan(read_input(spark, root, "products"), country_id)))
+    gaps = dm.unanswered(read_stored(spark, data_store(spark, root), "grocery_terms"), names)
+    return gaps.select("vertical", "term", "n_searches", "n_users", "unknown_words")
 
 
 def cohort_top_searches(spark, root, window: AnalysisWindow = DEFAULT_WINDOW, k: int = 20) -> DataFrame:
@@ -177,7 +220,7 @@ def cohort_search_terms(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) ->
 
 def replace_user_segments(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
     """Store the segment table twice under one name and read it back from storage."""
-    store = run_folder(spark, "replace_table")
+    store = data_store(spark, root)
     build_segments(spark, root, store, window)
     build_segments(spark, root, store, window)
     return read_stored(spark, store, "user_segments")

@@ -31,7 +31,7 @@ FOLD_SQL = (
     " WHEN c = 'œ' THEN 'oe' WHEN c = 'Œ' THEN 'OE' WHEN c = 'ø' THEN 'o' WHEN c = 'Ø' THEN 'O'"
     " WHEN c = 'ð' THEN 'd' WHEN c = 'đ' THEN 'd' WHEN c = 'Ð' THEN 'D' WHEN c = 'Đ' THEN 'D'"
     " WHEN c = 'ł' THEN 'l' WHEN c = 'Ł' THEN 'L' WHEN c = 'þ' THEN 'th' WHEN c = 'Þ' THEN 'Th'"
-    " WHEN c = 'ı' THEN 'i'"
+    " WHEN c = 'ı' THEN 'i' WHEN c = 'µ' THEN 'u' WHEN c = 'ĸ' THEN 'k' WHEN c = 'ŋ' THEN 'ng' WHEN c = 'Ŋ' THEN 'NG'"
     " WHEN unicode(c) BETWEEN 192 AND 383 AND unicode(c) NOT IN (215, 247) THEN strip_accents(c)"
     " ELSE c END), '')"
 )

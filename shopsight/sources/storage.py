@@ -15,6 +15,7 @@ operator removes them; nothing here deletes data.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -51,6 +52,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def data_store(spark: SparkSession, root: str) -> str:
+    """The folder that keeps the stored tables of the data set under ``root``, the same in every run."""
+    return f"{work_root(spark)}/shopsight/stores/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/shopsight/{job}/{_new_version()}"
@@ -71,14 +77,6 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if it exists, so a commit is written once."""
-    fs, jpath = _filesystem(spark, path)
-    out = fs.create(jpath, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _filesystem(spark, path)
     stream = fs.open(jpath)
@@ -96,11 +94,6 @@ def _list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _filesystem(spark, path)
-    return bool(fs.exists(jpath))
-
-
 class VersionedTable:
     """A named result under a root folder that each write replaces whole."""
 

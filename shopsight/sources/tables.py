@@ -40,10 +40,6 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
-def read_inputs(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, root, name) for name in names}
-
-
 def read_catalog(products: DataFrame, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     """All catalogue rows of one country; a NULL country never matches."""
     return products.where(F.col("country_id") == F.lit(country_id))

@@ -45,6 +45,7 @@ def test_cleaning_all_cases_in_one_plan(spark):
     "text,folded",
     [
         ("Ñandú Über Ærø", "Nandu Uber AEro"),
+        ("5 µg ŋ Ŋ ĸ Ħ ª º ñ Ĳ", "5 ug ng NG k H a o n IJ"),
         ("straße œuvre Łódź þorn", "strasse oeuvre Lodz thorn"),
         ("Γάλα 绿茶 🔥 ×÷ 1,5", "Γάλα 绿茶 🔥 ×÷ 1,5"),
         ("a b", "a b"),
