@@ -35,6 +35,12 @@ def _mean(df: DataFrame, key: str, vector: str, out: str = "vector") -> DataFram
     )
 
 
+def weighted_means(df: DataFrame, key: str, vector: str, weight: str) -> DataFrame:
+    """Per key, the mean of its vectors, each counted ``weight`` times."""
+    mean = Summarizer.mean(array_to_vector(F.col(vector)), F.col(weight))
+    return df.groupBy(key).agg(vector_to_array(mean, "float64").alias("vector"))
+
+
 def text_vectors(texts: DataFrame, word_vectors: DataFrame, dim: int, column: str = "text") -> DataFrame:
     """One vector per distinct text: mean of its tokens' unit vectors, repeats counted.
 

@@ -22,16 +22,19 @@ from shopsight.operators import neighbours as nb
 from shopsight.operators.index import SimilarityIndex
 from shopsight.operators.quality import column_profile
 from shopsight.operators.word_model import train_word_vectors as _train
+from shopsight.plans import marketplace
 from shopsight.sources.storage import (
     VersionedTable,
+    data_store,
     export_corpus,
     load_word_vectors,
+    path_state,
     read_corpus,
     replace_table,
     run_folder,
     save_word_vectors,
 )
-from shopsight.sources.tables import read_input
+from shopsight.sources.tables import input_path, read_input
 
 LEARNED_DIM = 100
 NEIGHBOURS = 10
@@ -97,7 +100,7 @@ def quarantine_catalog_ids(spark, root, country_id: int = DEFAULT_COUNTRY_ID) ->
     Indexing is unaffected by the quarantine: it keeps one row per numeric id
     (the smallest by text, name, id and category) and skips missing ids.
     """
-    store = run_folder(spark, "catalog_quarantine")
+    store = data_store(spark, root)
     replace_table(catalog_id_problems(spark, root, country_id), store, "catalog_id_problems")
     return VersionedTable(store, "catalog_id_problems").read(spark)
 
@@ -112,7 +115,7 @@ def name_ngram_counts(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> Data
 
 def catalog_corpus(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
     """Export the cleaned names as a one-column CSV and return the exported texts."""
-    store = run_folder(spark, "catalog_corpus")
+    store = data_store(spark, root)
     texts = cat.corpus(catalog_prepare(spark, root, country_id))
     export_corpus(texts, store)
     return read_corpus(spark, store).select(F.coalesce("text", F.lit("")).alias("text"))
@@ -185,14 +188,9 @@ def exact_neighbours(indexed: DataFrame, k: int = NEIGHBOURS, product_ids: list[
 
 
 def approximate_neighbours(
-    indexed: DataFrame,
-    k: int = NEIGHBOURS,
-    index: SimilarityIndex | None = None,
-    product_ids: list[int] | None = None,
+    indexed: DataFrame, index: SimilarityIndex, k: int = NEIGHBOURS, product_ids: list[int] | None = None
 ) -> DataFrame:
-    """As :func:`exact_neighbours`, through a similarity index, which is built if none is given."""
-    if index is None:
-        index = SimilarityIndex.build(*_text_tables(indexed, k))
+    """As :func:`exact_neighbours`, through a similarity index."""
     products = _wanted(indexed, product_ids)
     return _per_product(products, index.search(_probe_texts(products), k))
 
@@ -212,7 +210,8 @@ def nearest_items_ann(
     spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, product_ids: list[int] | None = None
 ) -> DataFrame:
     indexed = _staged_index_rows(spark, root, country_id, "nearest_items_ann")
-    return approximate_neighbours(indexed, k, product_ids=product_ids)
+    index = SimilarityIndex.build(*_text_tables(indexed, k), run_folder(spark, "similarity_index"))
+    return approximate_neighbours(indexed, index, k, product_ids)
 
 
 def describe(neighbours: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -229,16 +228,10 @@ def describe_neighbours(spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: in
 
 
 def similarity_index(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> DataFrame:
-    """Build the angular index over stand-in product vectors, store it, and
-    return the stored bucket table (one row per text and hash cell) read back."""
+    """Build and store the index over stand-in product vectors; returns the products of every cell as stored."""
     indexed = _staged_index_rows(spark, root, country_id, "similarity_index")
-    item_texts, item_ids = _text_tables(indexed, NEIGHBOURS)
-    path = run_folder(spark, "similarity_index")
-    SimilarityIndex.build(item_texts, item_ids).save(path)
-    stored = SimilarityIndex.load(spark, path)
-    return stored.cells.join(stored.ids, "text", "inner").select(
-        "cell", "text", F.explode("ids").alias("product_id")
-    )
+    index = SimilarityIndex.build(*_text_tables(indexed, NEIGHBOURS), run_folder(spark, "similarity_index"))
+    return index.items.select("cell", "text", F.explode("ids").alias("product_id"))
 
 
 def similar_words(
@@ -290,15 +283,29 @@ def word_vectors_roundtrip(spark, root, country_id: int = DEFAULT_COUNTRY_ID) ->
 # ---------------------------------------------------------------- learned vectors
 
 
+def model_store(spark, root, country_id: int = DEFAULT_COUNTRY_ID) -> str:
+    """The folder that keeps a data set's learned model until its catalogue changes."""
+    state = path_state(spark, input_path(root, "products"))
+    return f"{data_store(spark, root)}/model-{country_id}-{state}"
+
+
 def train_word_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store: str | None = None) -> DataFrame:
-    """Train on the cleaned catalogue and store the vectors as a reusable table.
+    """Train on the cleaned catalogue and replace the stored vectors.
 
-    Training replaces the vectors in ``store``, a fresh folder by default. The
-    other learned jobs load the vectors of the ``store`` that they are given.
+    The other learned jobs load what is stored, and train only if there is nothing. ``store`` is a folder
+    for the model, by default that of :func:`model_store`.
     """
-    store = store or run_folder(spark, "train_word_vectors")
-    replace_table(_train(cat.corpus(catalog_prepare(spark, root, country_id))), store, "word_vectors")
-    return VersionedTable(store, "word_vectors").read(spark)
+    table = VersionedTable(store or model_store(spark, root, country_id), "word_vectors")
+    table.write(_train(cat.corpus(catalog_prepare(spark, root, country_id))))
+    return table.read(spark)
+
+
+def _word_vectors(spark, root, country_id, store: str) -> tuple[DataFrame, str]:
+    """The stored word vectors, newly trained if there are none, and the folder for what is derived from them."""
+    table = VersionedTable(store, "word_vectors")
+    if not table.versions(spark):
+        train_word_vectors(spark, root, country_id, store)
+    return table.read(spark), f"{store}/from-{table.versions(spark)[-1]}"
 
 
 def learned_product_vectors(
@@ -310,36 +317,43 @@ def learned_product_vectors(
         rows, "numeric_id", ["text", "product_name", "product_id", "category"], []
     )
     vectors = emb.query_vectors(picked.select(F.col("text").alias("search")), word_vectors, dim, stage=stage)
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dim)).cast("array<float>")
     return picked.join(vectors.withColumnRenamed("search", "text"), "text", "left").select(
-        "numeric_id", "text", "product_name", "product_id", "category",
-        F.coalesce("vector", F.array_repeat(F.lit(0.0), dim)).alias("vector"),
+        "numeric_id", "text", "product_name", "category", vector.alias("vector")
     )
 
 
-def _learned(spark, root, country_id, store: str):
-    """The prepared catalogue and its learned word vectors: the stored ones if there are any, else newly trained."""
-    prepared = catalog_prepare(spark, root, country_id)
-    table = VersionedTable(store, "word_vectors")
+def _stored_products(spark, root, country_id, store: str) -> tuple[DataFrame, DataFrame, str]:
+    """Stored word vectors and product vectors, made first if there are none, and their folder."""
+    words, folder = _word_vectors(spark, root, country_id, store)
+    table = VersionedTable(folder, "product_vectors")
     if not table.versions(spark):
-        table.write(_train(cat.corpus(prepared)))
-    return prepared, table.read(spark)
+        prepared = catalog_prepare(spark, root, country_id)
+        table.write(learned_product_vectors(prepared, words, stage=stager(spark, "product_vectors")))
+    return words, table.read(spark), folder
+
+
+def _stored_index(spark, indexed: DataFrame, folder: str, k: int) -> SimilarityIndex:
+    """The index over stored product vectors, built first if there is none."""
+    if k > INDEXED_IDS:
+        raise ValueError(f"a stored index gives at most {INDEXED_IDS} neighbours, not {k}")
+    current = VersionedTable(folder, "current_index")
+    if not current.versions(spark):
+        path = f"{folder}/indexes/{uuid4().hex}"
+        SimilarityIndex.build(*_text_tables(indexed, INDEXED_IDS), path)
+        current.write(spark.createDataFrame([(path,)], "path string"))
+    return SimilarityIndex.load(spark, current.read(spark).first()["path"])
 
 
 def product_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store: str | None = None) -> DataFrame:
-    store = store or run_folder(spark, "product_vectors")
-    prepared, words = _learned(spark, root, country_id, store)
-    vectors = learned_product_vectors(prepared, words, stage=stager(spark, "product_vectors_stage")).select(
-        F.col("numeric_id").alias("product_id"), "text", F.col("vector").cast("array<float>").alias("vector")
-    )
-    replace_table(vectors, store, "product_vectors")
-    return VersionedTable(store, "product_vectors").read(spark)
+    _, products, _ = _stored_products(spark, root, country_id, store or model_store(spark, root, country_id))
+    return products.select(F.col("numeric_id").alias("product_id"), "text", "vector")
 
 
 def learned_similar_words(
     spark, root, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, store: str | None = None
 ) -> DataFrame:
-    store = store or run_folder(spark, "learned_similar_words")
-    _, words = _learned(spark, root, country_id, store)
+    words, _ = _word_vectors(spark, root, country_id, store or model_store(spark, root, country_id))
     return nb.similar_words(words, k)
 
 
@@ -353,52 +367,104 @@ def similar_products(
 ) -> DataFrame:
     """Catalogue to similar products: export, train, embed, index, search, describe.
 
-    The corpus export, the word vectors, the product vectors and the similarity
-    index are kept in ``store``, a fresh folder by default. A later call with the
-    same ``store`` searches that index without training, for all products or for
-    ``product_ids``; :func:`products_like` searches it for free text.
+    What is stored already is used again: the word vectors, the product vectors and the index. ``product_ids``
+    limits the search to some products; :func:`products_like` searches the same index for free text.
     """
-    store = store or run_folder(spark, "similar_products")
-    if not VersionedTable(store, "searchable_products").versions(spark):
+    store = store or model_store(spark, root, country_id)
+    if not VersionedTable(store, "corpus").versions(spark):
         export_corpus(cat.corpus(catalog_prepare(spark, root, country_id)), store)
-        prepared, words = _learned(spark, root, country_id, store)
-        stage = stager(spark, "similar_products_stage")
-        vectors = learned_product_vectors(prepared, words, stage=stage).where(~is_zero("vector"))
-        indexed = stage(vectors, "indexed_products")
-        path = SimilarityIndex.build(*_text_tables(indexed, INDEXED_IDS)).save(f"{store}/indexes/{uuid4().hex}")
-        replace_table(spark.createDataFrame([(path,)], "path string"), store, "current_index")
-        replace_table(indexed, store, "searchable_products")
-    indexed = VersionedTable(store, "searchable_products").read(spark)
-    return describe(approximate_neighbours(indexed, k, _stored_index(spark, store, k), product_ids), indexed)
-
-
-def _stored_index(spark: SparkSession, store: str, k: int) -> SimilarityIndex:
-    if k > INDEXED_IDS:
-        raise ValueError(f"a stored index gives at most {INDEXED_IDS} neighbours, not {k}")
-    return SimilarityIndex.load(spark, VersionedTable(store, "current_index").read(spark).first()["path"])
+    _, products, folder = _stored_products(spark, root, country_id, store)
+    indexed = products.where(~is_zero("vector"))
+    return describe(approximate_neighbours(indexed, _stored_index(spark, indexed, folder, k), k, product_ids), indexed)
 
 
-def products_like(spark: SparkSession, store: str, texts: list[str], k: int = NEIGHBOURS) -> DataFrame:
-    """The k nearest products of each search text, from what :func:`similar_products` kept in ``store``."""
-    words = VersionedTable(store, "word_vectors").read(spark)
+def products_like(
+    spark, root, texts: list[str], country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS, store: str | None = None
+) -> DataFrame:
+    """The k nearest products of each search text, from the stored index."""
+    words, products, folder = _stored_products(spark, root, country_id, store or model_store(spark, root, country_id))
     searches = spark.createDataFrame([(text,) for text in set(texts)], "search string")
     stage = stager(spark, "products_like")
     probes = stage(emb.query_vectors(searches, words, LEARNED_DIM, stage=stage), "query_vectors").where(~is_zero("vector"))
-    found = _stored_index(spark, store, k).search(probes.withColumnRenamed("search", "probe"), k)
-    return found.withColumnRenamed("probe", "search")
+    index = _stored_index(spark, products.where(~is_zero("vector")), folder, k)
+    return index.search(probes.withColumnRenamed("search", "probe"), k).withColumnRenamed("probe", "search")
+
+
+def probe_neighbours(
+    spark,
+    root,
+    word: str = "aceite",
+    product_id: int | None = None,
+    text: str = "coca cola light",
+    country_id: int = DEFAULT_COUNTRY_ID,
+    k: int = NEIGHBOURS,
+    store: str | None = None,
+) -> DataFrame:
+    """The exact neighbours of one word, one product and one free text in the stored model.
+
+    The product is by default the one with the smallest id. The stored words and the stored products are
+    scanned once each; nothing is trained or indexed unless nothing is stored.
+    """
+    words, products, _ = _stored_products(spark, root, country_id, store or model_store(spark, root, country_id))
+    typed = spark.createDataFrame([(word,), (text,)], "search string")
+    vectors = {r.search: r.vector for r in emb.query_vectors(typed, words, LEARNED_DIM, stage=stager(spark, "probes")).collect()}
+    indexed = products.where(~is_zero("vector"))
+    chosen = indexed if product_id is None else indexed.where(F.col("numeric_id") == product_id)
+    product = chosen.orderBy("numeric_id").select("numeric_id", "vector").limit(1).collect()
+
+    similar = nb.nearest_to_given([(word, vectors[word])], words, "word", k, exclude_self=True)
+    # The kind goes along with the name, as a text may read like a product id.
+    probes = [(f"product {r.numeric_id}", r.vector) for r in product] + [(f"text {text}", vectors[text])]
+    names = indexed.select(F.col("numeric_id").alias("neighbor"), "product_name")
+    near = nb.nearest_to_given(probes, indexed, "numeric_id", k).join(names, "neighbor")
+    kind, name = F.substring_index("probe", " ", 1), F.expr("substring(probe, instr(probe, ' ') + 1)")
+    near = near.select(kind.alias("probe_kind"), name.alias("probe"), "rank", F.col("neighbor").cast("string").alias("neighbor"), "cosine", "product_name")
+    return similar.select(
+        F.lit("word").alias("probe_kind"), "probe", "rank", "neighbor", "cosine", F.lit(None).cast("string").alias("product_name")
+    ).unionByName(near)
+
+
+def _cohort_search_vectors(spark, root, window, words: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """The stored searches of the interested non-buyers, and a vector for each distinct text."""
+    stage = stager(spark, job)
+    searches = marketplace.cohort_searches(spark, root, window).where(F.col("search").isNotNull())
+    return searches, stage(emb.query_vectors(searches, words, LEARNED_DIM, stage=stage), "query_vectors")
 
 
 def cohort_search_products(
-    spark, root, window: AnalysisWindow = DEFAULT_WINDOW, country_id: int = DEFAULT_COUNTRY_ID, k: int = NEIGHBOURS
+    spark,
+    root,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    country_id: int = DEFAULT_COUNTRY_ID,
+    k: int = NEIGHBOURS,
+    store: str | None = None,
 ) -> DataFrame:
     """Match the interested non-buyers' searches to the nearest catalogue products."""
-    from shopsight.plans.marketplace import _cohort_search_rows
-
-    store = run_folder(spark, "cohort_search_products")
-    products = stager(spark, "cohort_search_products_catalogue")
-    probes = stager(spark, "cohort_search_products_searches")
-    prepared, words = _learned(spark, root, country_id, store)
-    indexed = products(learned_product_vectors(prepared, words, stage=products).where(~is_zero("vector")), "indexed")
-    searches = probes(_cohort_search_rows(spark, root, window).select("search"), "cohort_searches")
-    queries = probes(emb.query_vectors(searches, words, LEARNED_DIM, stage=probes), "query_vectors")
-    return match_searches(queries, indexed, k)
+    words, products, _ = _stored_products(spark, root, country_id, store or model_store(spark, root, country_id))
+    _, queries = _cohort_search_vectors(spark, root, window, words, "cohort_search_products")
+    return match_searches(queries, products.where(~is_zero("vector")), k)
+
+
+def cohort_recommendations(
+    spark,
+    root,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    country_id: int = DEFAULT_COUNTRY_ID,
+    k: int = NEIGHBOURS,
+    store: str | None = None,
+) -> DataFrame:
+    """The k products nearest to what each interested non-buyer searched for, through the stored index.
+
+    An account's direction is the mean of its searches' unit vectors. Equal searches of an account are
+    counted first and weigh by their number, and means are added up before the shuffle.
+    """
+    words, products, folder = _stored_products(spark, root, country_id, store or model_store(spark, root, country_id))
+    searches, queries = _cohort_search_vectors(spark, root, window, words, "cohort_recommendations")
+    stage = stager(spark, "cohort_profiles")
+    counts = stage(searches.groupBy("user_id", "search").agg(F.count("*").cast("double").alias("n")), "search_counts")
+    profiles = emb.weighted_means(counts.join(nb.unit_vectors(queries), "search"), "user_id", "vector", "n")
+    profiles = stage(profiles.where(~is_zero("vector")), "profiles")
+    indexed = products.where(~is_zero("vector"))
+    found = _stored_index(spark, indexed, folder, k).search(profiles.withColumnRenamed("user_id", "probe"), k)
+    named = describe(found.withColumnRenamed("probe", "probe_id"), indexed)
+    return named.withColumnRenamed("probe_id", "user_id")

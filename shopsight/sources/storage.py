@@ -87,6 +87,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever files under path are added or replaced."""
+    fs, jpath = _filesystem(spark, path)
+    return f"{fs.getContentSummary(jpath).getLength()}-{fs.getFileStatus(jpath).getModificationTime()}"
+
+
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _filesystem(spark, folder)
     if not fs.exists(jpath):

@@ -42,8 +42,8 @@ def test_a_stored_model_is_searched_without_training(spark, scratch, monkeypatch
     assert pm.learned_similar_words(spark, ROOT, store=scratch).count() > 0
 
     name = every.where((every.probe_id == every.product_id) & (every["rank"] == 1)).first()["product_name"]
-    found = pm.products_like(spark, scratch, [name], k=3).orderBy("rank").collect()
+    found = pm.products_like(spark, ROOT, [name], k=3, store=scratch).orderBy("rank").collect()
     assert [r["rank"] for r in found] == [1, 2, 3]
     assert found[0].distance <= found[1].distance <= found[2].distance
     with pytest.raises(ValueError):
-        pm.products_like(spark, scratch, [name], k=pm.INDEXED_IDS + 1)
+        pm.products_like(spark, ROOT, [name], k=pm.INDEXED_IDS + 1, store=scratch)
