@@ -12,6 +12,8 @@ should add ``withWatermark`` on the day columns to cap it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,26 +45,39 @@ SESSION_SEARCH_SCHEMA = _schema(
     ("date", _D), ("vertical", _S), ("visitor_id", _S), ("visit_id", _L), ("platform", _S), ("n", _L)
 )
 ROLLUP_FLAG_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), *((f, _I) for f in FUNNEL_FLAGS))
+VOLUME_SCHEMA = _schema(("date", _D), ("vertical", _S), ("n_searches", _L), ("n_sessions", _L))
+ROLLUP_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), *((f, _I) for f in ROLLUP_FLAGS))
+SEGMENT_SCHEMA = _schema(*((f.name, f.dataType) for f in ROLLUP_SCHEMA), *((f, _I) for f in ORDER_FLAGS), ("segment", _S))
 SEARCHED_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), ("searched", _I))
 
 
 COMPACT_AFTER = 16
+#: Takes the changed rows of a store.
+Refresh = Callable[[DataFrame], None]
 
 
-def _upsert_all(df: DataFrame, store: KeyedStore, checkpoint: str, mode: str = "update") -> None:
-    """Run a stream into a keyed store until input is exhausted, then compact
-    the store once more than ``COMPACT_AFTER`` batches are live."""
-    query = (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: store.upsert(batch, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _put(store: KeyedStore, rows: DataFrame, schema: T.StructType, batch_id: int | None = None) -> str:
+    """Upsert rows, and fold the store together once more than ``COMPACT_AFTER`` batches are live."""
+    path = store.upsert(rows, batch_id)
+    if store.pending_batches(rows.sparkSession) > COMPACT_AFTER:
+        store.compact(rows.sparkSession, schema)
+    return path
+
+
+def _upsert_all(df: DataFrame, store: KeyedStore, checkpoint: str, mode: str = "update", after: Refresh | None = None) -> None:
+    """Run a stream into a keyed store until input is exhausted.
+
+    ``after`` gets the rows that each batch changed, to bring tables derived from them up to date. It runs
+    before the batch counts as done, so a batch repeated after a failure repeats it too.
+    """
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        path = _put(store, batch, df.schema, batch_id)
+        if after:
+            after(batch.sparkSession.read.schema(df.schema).parquet(path))
+
+    query = df.writeStream.outputMode(mode).foreachBatch(put).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    spark = df.sparkSession
-    if store.pending_batches(spark) > COMPACT_AFTER:
-        store.compact(spark, df.schema)
 
 
 # ---------------------------------------------------------------- headers and orders
@@ -82,7 +97,9 @@ def run_session_headers(spark: SparkSession, root: str, folder: str, window: Ana
     return store.read(spark, HEADER_SCHEMA)
 
 
-def run_order_flags(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
+def run_order_flags(
+    spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW, after: Refresh | None = None
+):
     """Four order-history flags per account; maxima, so repeated deliveries count once."""
     store = KeyedStore(f"{folder}/order_flags", ["user_id"])
     flags = (
@@ -91,7 +108,7 @@ def run_order_flags(spark: SparkSession, root: str, folder: str, window: Analysi
         .groupBy("user_id")
         .agg(*history_flags(window))
     )
-    _upsert_all(flags, store, f"{folder}/_checkpoints/order_flags")
+    _upsert_all(flags, store, f"{folder}/_checkpoints/order_flags", after=after)
     return store.read(spark, ORDER_FLAG_SCHEMA)
 
 
@@ -136,38 +153,62 @@ def _search_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 def run_daily_search_volume(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
     """Searches and searching sessions per day and vertical, from the search log.
 
-    The state store keeps one running count per (day, vertical, session); the
-    per-day view sums them, so distinct sessions stay exact with late rows.
+    The state store keeps one running count per (day, vertical, session), so distinct sessions stay
+    exact with late rows. The days and verticals that a batch changes are summed up again and stored.
     """
     run_unified_searches(spark, root, folder, window)
     keys = ["date", "vertical", "visitor_id", "visit_id", "platform"]
-    store = KeyedStore(f"{folder}/session_searches", keys)
+    sessions = KeyedStore(f"{folder}/session_searches", keys)
+    volume = KeyedStore(f"{folder}/daily_search_volume", ["date", "vertical"])
+
+    def refresh(changed: DataFrame) -> None:
+        touched = _with_keys_of(sessions.read(changed.sparkSession, SESSION_SEARCH_SCHEMA), changed, ("date", "vertical"))
+        counts = touched.groupBy("date", "vertical").agg(F.sum("n").alias("n_searches"), F.count("*").alias("n_sessions"))
+        _put(volume, counts, VOLUME_SCHEMA)
+
     per_session = _search_log_stream(spark, folder).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    _upsert_all(per_session, store, f"{folder}/_checkpoints/session_searches")
-    return (
-        store.read(spark, SESSION_SEARCH_SCHEMA)
-        .groupBy("date", "vertical")
-        .agg(F.sum("n").alias("n_searches"), F.count(F.lit(1)).alias("n_sessions"))
-    )
+    _upsert_all(per_session, sessions, f"{folder}/_checkpoints/session_searches", after=refresh)
+    return volume.read(spark, VOLUME_SCHEMA)
 
 
 # ---------------------------------------------------------------- funnel rollup and segments
 
 
-def run_funnel_rollup(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
+def _with_keys_of(rows: DataFrame, changed: DataFrame, keys) -> DataFrame:
+    """The rows whose keys, nulls included, occur among the changed ones."""
+    wanted = changed.select(*(F.col(c).alias(f"_{c}") for c in keys)).distinct()
+    return rows.join(wanted, [rows[c].eqNullSafe(wanted[f"_{c}"]) for c in keys], "left_semi")
+
+
+def run_funnel_rollup(
+    spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW, after: Refresh | None = None
+):
     """Per-account funnel flags and search flag, both only ever rising.
 
     Flags are streaming maxima over the active funnel rows. The search flag
     comes from a stream-stream join of active funnel rows with the search log
-    on session and vertical, so either side may arrive first.
+    on session and vertical, so either side may arrive first. Whichever changes,
+    the rows concerned are put together again and stored as the rollup.
     """
     run_unified_searches(spark, root, folder, window)
     flags_store = KeyedStore(f"{folder}/rollup_flags", list(ROLLUP_KEY))
+    searched_store = KeyedStore(f"{folder}/rollup_searched", list(ROLLUP_KEY))
+    rollup = KeyedStore(f"{folder}/funnel_rollup", list(ROLLUP_KEY))
+
+    def refresh(changed: DataFrame) -> None:
+        spark = changed.sparkSession
+        flags = _with_keys_of(flags_store.read(spark, ROLLUP_FLAG_SCHEMA), changed, ROLLUP_KEY)
+        searched = _with_keys_of(searched_store.read(spark, SEARCHED_SCHEMA), changed, ROLLUP_KEY)
+        joined = flags.join(searched, [flags[c].eqNullSafe(searched[c]) for c in ROLLUP_KEY], "left")
+        columns = (F.coalesce(searched[f], F.lit(0)).alias(f) if f == "searched" else flags[f] for f in ROLLUP_FLAGS)
+        path = _put(rollup, joined.select(*(flags[c] for c in ROLLUP_KEY), *columns), ROLLUP_SCHEMA)
+        if after:
+            after(spark.read.schema(ROLLUP_SCHEMA).parquet(path))
+
     active = active_sessions(read_stream(spark, root, "funnel"), window)
     flags = active.groupBy(*ROLLUP_KEY).agg(*(F.max(f).alias(f) for f in FUNNEL_FLAGS))
-    _upsert_all(flags, flags_store, f"{folder}/_checkpoints/rollup_flags")
+    _upsert_all(flags, flags_store, f"{folder}/_checkpoints/rollup_flags", after=refresh)
 
-    searched_store = KeyedStore(f"{folder}/rollup_searched", list(ROLLUP_KEY))
     visits = active_sessions(read_stream(spark, root, "funnel"), window).select(*ROLLUP_KEY, *SESSION_KEY)
     marks = _search_log_stream(spark, folder).select(*SESSION_KEY, F.col("vertical").alias("_sv"))
     matched = visits.join(
@@ -175,30 +216,30 @@ def run_funnel_rollup(spark: SparkSession, root: str, folder: str, window: Analy
         [visits[c] == marks[c] for c in SESSION_KEY] + [visits["vertical"] == marks["_sv"]],
         "inner",
     ).select(*(visits[c] for c in ROLLUP_KEY), F.lit(1).alias("searched"))
-    _upsert_all(matched, searched_store, f"{folder}/_checkpoints/rollup_searched", mode="append")
-    return read_funnel_rollup(spark, folder)
-
-
-def read_funnel_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    flags = KeyedStore(f"{folder}/rollup_flags", list(ROLLUP_KEY)).read(spark, ROLLUP_FLAG_SCHEMA)
-    searched = KeyedStore(f"{folder}/rollup_searched", list(ROLLUP_KEY)).read(spark, SEARCHED_SCHEMA)
-    joined = flags.join(searched, [flags[c].eqNullSafe(searched[c]) for c in ROLLUP_KEY], "left")
-    cols = [flags[c] for c in ROLLUP_KEY]
-    cols += [F.coalesce(searched["searched"], F.lit(0)).alias("searched") if f == "searched" else flags[f] for f in ROLLUP_FLAGS]
-    return joined.select(*cols)
+    _upsert_all(matched, searched_store, f"{folder}/_checkpoints/rollup_searched", mode="append", after=refresh)
+    return rollup.read(spark, ROLLUP_SCHEMA)
 
 
 def run_user_segments(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
     """Segment table kept current from the funnel, search and order streams.
 
-    The rollup and the order flags are upserted by their own keys; the
-    segment of a row is derived when the table is read, so an order arriving
-    after the funnel rows updates every row of its account at once and no
-    stale segment can survive.
+    Whenever rollup rows or order flags change, all rows of the accounts concerned are put together again and
+    merged into the stored table by key. It therefore holds no stale segment after any batch.
     """
-    run_funnel_rollup(spark, root, folder, window)
-    orders = run_order_flags(spark, root, folder, window)
-    return attach_order_history(read_funnel_rollup(spark, folder), orders).select(*SEGMENT_COLUMNS)
+    segments = KeyedStore(f"{folder}/user_segments", list(ROLLUP_KEY))
+    rollup = KeyedStore(f"{folder}/funnel_rollup", list(ROLLUP_KEY))
+    orders = KeyedStore(f"{folder}/order_flags", ["user_id"])
+
+    def refresh(changed: DataFrame) -> None:
+        spark = changed.sparkSession
+        accounts = changed.select(F.col("user_id").cast("string").alias("user_id"))
+        rows = _with_keys_of(rollup.read(spark, ROLLUP_SCHEMA), accounts, ("user_id",))
+        history = orders.read(spark, ORDER_FLAG_SCHEMA)
+        _put(segments, attach_order_history(rows, history).select(*SEGMENT_COLUMNS), SEGMENT_SCHEMA)
+
+    run_funnel_rollup(spark, root, folder, window, after=refresh)
+    run_order_flags(spark, root, folder, window, after=refresh)
+    return segments.read(spark, SEGMENT_SCHEMA)
 
 
 # ---------------------------------------------------------------- registered entry points

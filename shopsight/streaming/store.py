@@ -48,12 +48,15 @@ class KeyedStore:
                 paths.append(f"{self.path}/batches/batch={b:020d}/attempt={a}")
         return paths
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Record the new values of the changed keys of one micro-batch."""
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> str:
+        """Record the new values of changed keys, by default on top of all that is stored; returns where."""
+        if batch_id is None:
+            batch_id = 1 + max((b for b, _ in self._commits(changes.sparkSession)), default=-1)
         attempt = uuid.uuid4().hex[:12]
         target = f"{self.path}/batches/batch={batch_id:020d}/attempt={attempt}"
         changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
         _touch(changes.sparkSession, f"{self.path}/_commits/{batch_id:020d}-{attempt}")
+        return target
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Current rows: per key, the values of the latest committed batch."""

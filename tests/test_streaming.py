@@ -10,7 +10,7 @@ import pytest
 
 from conftest import TABLES, sf
 from shopsight.plans import data_quality, marketplace
-from shopsight.plans.order_upsert import OrderFlagStore
+from shopsight.plans.order_upsert import OrderFlagStore, order_flags_upsert
 from shopsight.sources.tables import read_input
 from shopsight.streaming import jobs
 
@@ -44,6 +44,7 @@ CASES = [
     (jobs.run_order_flags, marketplace.order_history),
     (jobs.run_unified_searches, marketplace.unified_searches),
     (jobs.run_daily_search_volume, data_quality.daily_search_volume),
+    (jobs.run_funnel_rollup, marketplace.funnel_rollup),
     (jobs.run_user_segments, marketplace.user_segments),
 ]
 
@@ -62,28 +63,40 @@ def test_stream_resumes_and_matches_batch(spark, tmp_path, run, batch):
     assert again == expected
 
 
-def test_order_flag_merge_resumes_and_ignores_replays(spark, tmp_path):
-    root = sf("sf0.001")
-    orders = read_input(spark, root, "customer_orders")
+def test_an_order_rewrites_only_the_segments_of_its_account(spark, tmp_path):
+    root, folder = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(root)
+    _split(sf("sf0.001"), root, parts=1, upto=1)
+    before = {tuple(r)[:3]: r for r in jobs.run_user_segments(spark, root, folder).collect()}
+    buyer = min(r.user_id for r in before.values() if r.has_qc == 0 and r.user_id[0] != "0")
+    made_up = read_input(spark, root, "customer_orders").where("business_type_id = 2 AND nro_order_confirmed_market > 0").limit(1)
+    made_up = made_up.selectExpr(*(f"{buyer}L AS user_id" if c == "user_id" else "DATE'2022-09-20' AS date" if c == "date" else c for c in made_up.columns))
+    pq.write_table(made_up.toArrow(), f"{root}/customer_orders.parquet/part-900.parquet")
+    store = jobs.KeyedStore(f"{folder}/user_segments", list(jobs.ROLLUP_KEY))
+    after = {tuple(r)[:3]: r for r in jobs.run_user_segments(spark, root, folder).collect()}
+    assert {key for key in after if after[key] != before[key]} == {key for key in before if key[0] == buyer}
+    newest = [path for path in store._live_paths(spark) if "batch=" in path][-1]
+    assert {r.user_id for r in spark.read.parquet(newest).collect()} == {buyer}
+    assert _bag(store.read(spark, jobs.SEGMENT_SCHEMA)) == _bag(marketplace.user_segments(spark, root))
+
+
+def test_order_flags_take_late_orders_and_ignore_replays(spark, tmp_path):
+    orders = read_input(spark, sf("sf0.001"), "customer_orders")
     store = OrderFlagStore(str(tmp_path / "flags"))
-    late = orders.where("order_id % 2 = 0")
-    store.merge(orders.where("order_id % 2 = 1 AND date < '2022-09-10'"))
+    first = orders.where("order_id % 2 = 1 AND date < '2022-09-10'")
+    store.catch_up(first)
+    assert store.catch_up(first) == []
+    late = orders.where("date < '2022-09-10'")  # now with the even orders of the same days
+    assert len(store.catch_up(late)) > 0
     store.merge(late)
-    store.merge(late)
-    assert store.unmerged(orders).count() == 0
-    store.merge(orders)
+    assert min(store.catch_up(orders)).isoformat() == "2022-09-10"
     rows = store.read(spark)
     assert rows.count() == rows.select("user_id").distinct().count()
-    assert _bag(rows) == _bag(marketplace.order_history(spark, root))
+    assert _bag(rows) == _bag(marketplace.order_history(spark, sf("sf0.001")))
 
 
-def test_order_flags_resume_after_the_last_merged_day(spark, tmp_path):
-    orders = read_input(spark, sf("sf0.001"), "customer_orders")
-    store = OrderFlagStore(str(tmp_path / "flags"))
-    assert store.unmerged(orders).count() == orders.count()
-    store.merge(orders.where("date <= '2022-09-30'"))
-    store.merge(store.unmerged(orders))
-    assert _bag(store.read(spark)) == _bag(marketplace.order_history(spark, sf("sf0.001")))
+def test_merging_all_days_equals_the_order_history(spark):
+    assert _bag(order_flags_upsert(spark, sf("sf0.001"))) == _bag(marketplace.order_history(spark, sf("sf0.001")))
 
 
 def test_keyed_store_snapshot_and_replays(spark, tmp_path):
