@@ -21,6 +21,7 @@ from shopsight.operators import embeddings as emb
 from shopsight.operators import neighbours as nb
 from shopsight.operators.index import SimilarityIndex
 from shopsight.operators.quality import column_profile
+from shopsight.operators.subword_model import train_subword_vectors as _train_subwords
 from shopsight.operators.word_model import train_word_vectors as _train
 from shopsight.plans import marketplace
 from shopsight.sources.storage import (
@@ -300,6 +301,14 @@ def train_word_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store:
     return table.read(spark)
 
 
+def train_subword_vectors(spark, root, country_id: int = DEFAULT_COUNTRY_ID, store: str | None = None) -> DataFrame:
+    """Train vectors for words and their letter sequences on the cleaned catalogue, and replace the stored ones."""
+    table = VersionedTable(store or model_store(spark, root, country_id), "subword_vectors")
+    texts = cat.corpus(catalog_prepare(spark, root, country_id))
+    table.write(_train_subwords(texts, stager(spark, "train_subword_vectors")))
+    return table.read(spark)
+
+
 def _word_vectors(spark, root, country_id, store: str) -> tuple[DataFrame, str]:
     """The stored word vectors, newly trained if there are none, and the folder for what is derived from them."""
     table = VersionedTable(store, "word_vectors")
