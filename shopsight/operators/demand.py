@@ -26,6 +26,22 @@ def search_outcomes(searches: DataFrame, funnel: DataFrame) -> DataFrame:
     return terms.join(steps, visit, "left").groupBy("vertical", "term").agg(F.count("*").alias("n_sessions"), *counts)
 
 
+def _looked_up(terms: DataFrame, listed: DataFrame, term: str) -> DataFrame:
+    """Distinct terms with their words (``wanted``), those listed nowhere, and the one listed under the fewest texts."""
+    frequency = listed.groupBy("word").agg(F.count("*").alias("n_texts"))
+    wanted = terms.select(term).distinct().select(term, F.array_distinct(tokens(term)).alias("wanted"))
+    words = wanted.select(term, "wanted", F.explode("wanted").alias("word")).join(frequency, "word", "left")
+    return words.groupBy(term).agg(
+        F.first("wanted").alias("wanted"),
+        F.array_sort(F.collect_list(F.when(F.col("n_texts").isNull(), F.col("word")))).alias("unknown_words"),
+        F.min_by("word", F.struct("n_texts", "word")).alias("word"),
+    )
+
+
+def _has_all() -> F.Column:
+    return F.size(F.array_except("wanted", "held")) == 0
+
+
 def unanswered(terms: DataFrame, texts: DataFrame, term: str = "term", text: str = "text") -> DataFrame:
     """Rows of terms whose words no single text holds, with those of their words that no text holds at all.
 
@@ -35,18 +51,30 @@ def unanswered(terms: DataFrame, texts: DataFrame, term: str = "term", text: str
     """
     held = texts.select(F.array_distinct(tokens(text)).alias("held")).distinct()
     listed = held.select(F.explode("held").alias("word"), "held")
-    frequency = listed.groupBy("word").agg(F.count("*").alias("n_texts"))
-
-    wanted = terms.select(term).distinct().select(term, F.array_distinct(tokens(term)).alias("wanted"))
-    words = wanted.select(term, "wanted", F.explode("wanted").alias("word")).join(frequency, "word", "left")
-    looked_up = words.groupBy(term).agg(
-        F.first("wanted").alias("wanted"),
-        F.array_sort(F.collect_list(F.when(F.col("n_texts").isNull(), F.col("word")))).alias("unknown_words"),
-        F.min_by("word", F.struct("n_texts", "word")).alias("word"),
-    )
-    known = looked_up.where(F.size("unknown_words") == 0)
-    several = known.where(F.size("wanted") > 1)
-    has_all = F.size(F.array_except("wanted", "held")) == 0
-    missed = several.join(listed, (several["word"] == listed["word"]) & has_all, "left_anti")
+    looked_up = _looked_up(terms, listed, term)
+    several = looked_up.where((F.size("unknown_words") == 0) & (F.size("wanted") > 1))
+    missed = several.join(listed, (several["word"] == listed["word"]) & _has_all(), "left_anti")
     open_terms = looked_up.where(F.size("unknown_words") > 0).select(term, "unknown_words")
     return terms.join(open_terms.unionByName(missed.select(term, "unknown_words")), term)
+
+
+def demand_by_category(searches: DataFrame, products: DataFrame) -> DataFrame:
+    """Searches, and accounts making them, that some product of each category answers, at every level of the tree.
+
+    ``searches`` holds ``user_id, term``, ``products`` ``text, category``. Terms are matched with categories first,
+    each pair once; searches are counted per account and term before they meet the pairs.
+    """
+    levels = F.split("category", " > ")
+    paths = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.array_join(F.slice(levels, 1, n), " > "))
+    held = products.select(F.array_distinct(tokens("text")).alias("held"), paths.alias("paths")).distinct()
+    listed = held.select(F.explode("held").alias("word"), "held", "paths")
+    counts = searches.groupBy("user_id", "term").agg(F.count("*").alias("n"))
+    terms = _looked_up(counts, listed, "term").where(F.size("unknown_words") == 0)
+
+    by_word = listed.select("word", F.explode("paths").alias("category")).distinct()
+    of_one_word = terms.where(F.size("wanted") == 1).join(by_word, "word").select("term", "category")
+    several = terms.where(F.size("wanted") > 1)
+    of_several = several.join(listed, (several["word"] == listed["word"]) & _has_all())
+    pairs = of_one_word.unionByName(of_several.select("term", F.explode("paths").alias("category")).distinct())
+    found = counts.join(pairs, "term").groupBy("category").agg(F.sum("n").alias("n_searches"), F.count_distinct("user_id").alias("n_users"))
+    return found.select("category", F.size(levels).alias("level"), "n_searches", "n_users")

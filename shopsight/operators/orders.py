@@ -16,7 +16,7 @@ from shopsight.config import (
     PAST_EXCLUDED_TYPE_IDS,
     AnalysisWindow,
 )
-from shopsight.functions.codes import any_above_zero, before_window, flag, in_window, type_allowed
+from shopsight.functions.codes import any_above_zero, before_window, flag, identified, in_window, type_allowed
 from shopsight.sources.storage import reliable_checkpoint
 
 ORDER_FLAGS = ("has_food", "has_qc", "had_qc", "had_market")
@@ -180,3 +180,32 @@ def purchase_latency_quantiles(sequence: DataFrame, accuracy: int = 10000) -> Da
             F.percentile_approx("purchase_latency", 0.9, accuracy).cast("int").alias("p90"),
         )
     )
+
+
+def transaction_check(funnel: DataFrame, orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Accounts per day and vertical with a tracked transaction, a confirmed order, or both.
+
+    Both sides are appended and reduced to one row per account, day and vertical, so nothing is joined.
+    """
+    tracked = funnel.where(in_window("date", window.start, window.end) & identified("user_id") & (F.col("transaction_dummy") > 0))
+    tracked = tracked.select("date", "vertical", "user_id", F.lit(True).alias("tracked"))
+    ordered_lines = F.array_compact(F.array(*(F.when(F.col(COUNTER_PREFIX + line) > 0, F.lit(line)) for line in BUSINESS_LINES)))
+    day = F.to_date("ordered_at")
+    ordered = orders.where(in_window(day, window.start, window.end) & type_allowed("business_type_id", NON_RETAIL_TYPE_IDS)).select(
+        day.alias("date"), F.explode(ordered_lines).alias("vertical"), F.col("user_id").cast("string").alias("user_id"), F.lit(False).alias("tracked")
+    )
+    accounts = tracked.unionByName(ordered).groupBy("date", "vertical", "user_id")
+    accounts = accounts.agg(F.bool_or("tracked").alias("tracked"), F.bool_or(~F.col("tracked")).alias("ordered"))
+    return accounts.groupBy("date", "vertical").agg(
+        F.count_if(F.col("tracked") & F.col("ordered")).alias("n_both"),
+        F.count_if(~F.col("ordered")).alias("n_funnel_only"),
+        F.count_if(~F.col("tracked")).alias("n_orders_only"),
+    )
+
+
+def first_grocery_orders(orders: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The first grocery order in the window of each account that had none before it."""
+    is_grocery = _is_window_order(window) & any_above_zero(_counters(GROCERY_LINES))
+    first = F.min(F.when(is_grocery, F.struct("ordered_at", "order_id", "business_type_id"))).alias("first")
+    accounts = orders.where(qualifying_order(window)).groupBy("user_id").agg(*history_flags(window), first)
+    return accounts.where("has_qc = 1 AND had_qc = 0").select("user_id", "first.*")

@@ -228,3 +228,32 @@ def funnel_dropoff(segments: DataFrame) -> DataFrame:
     counts = stops.groupBy("vertical").agg(F.count("*").alias("n_all"), F.array(*steps).alias("steps"))
     rows = counts.select("vertical", "n_all", F.explode("steps").alias("s")).select("vertical", "s.*", "n_all")
     return rows.withColumn("share", F.col("n_users") / F.col("n_all")).drop("n_all")
+
+
+def first_order_journeys(first_orders: DataFrame, active: DataFrame, searches: DataFrame) -> DataFrame:
+    """What each new buyer did up to the day of its first order: sessions, searches and the terms of these.
+
+    Sessions and searches of other accounts, and later ones, are dropped before anything is counted.
+    """
+    buyers = first_orders.select(F.col("user_id").cast("string").alias("_buyer"), F.to_date("ordered_at").alias("_day"))
+
+    def until_order(rows: DataFrame) -> DataFrame:
+        return rows.join(buyers, (rows["user_id"] == buyers["_buyer"]) & (rows["date"] <= buyers["_day"]))
+
+    visits = until_order(active.select("user_id", *SESSION_KEY)).distinct()
+    visits = visits.groupBy("_buyer").agg(F.min("date").alias("first_date"), F.count("*").alias("n_sessions"))
+    term = clean_text("search")
+    looked_for = until_order(searches.select("user_id", "date", "search")).groupBy("_buyer").agg(
+        F.count("*").alias("n_searches"), F.array_sort(F.collect_set(F.when(term != "", term))).alias("terms")
+    )
+    rows = first_orders.withColumn("_buyer", F.col("user_id").cast("string")).join(visits, "_buyer", "left").join(looked_for, "_buyer", "left")
+    return rows.select(
+        "user_id",
+        "order_id",
+        "ordered_at",
+        "business_type_id",
+        "first_date",
+        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
+        F.coalesce("n_searches", F.lit(0)).cast("bigint").alias("n_searches"),
+        F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+    )

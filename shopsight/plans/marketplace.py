@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.config import DEFAULT_COUNTRY_ID, DEFAULT_WINDOW, GROCERY_LINES, AnalysisWindow
+from shopsight.functions.text import clean_text
 from shopsight.operators import demand as dm
 from shopsight.operators import funnel as fn
 from shopsight.operators import orders as od
@@ -195,6 +196,25 @@ def search_outcomes(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> Dat
     return dm.search_outcomes(_searches(spark, root, window), window_scan(spark, root, window))
 
 
+def transaction_check(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    return od.transaction_check(read_input(spark, root, "funnel"), read_input(spark, root, "customer_orders"), window)
+
+
+def first_order_journeys(spark, root, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    first = od.first_grocery_orders(read_input(spark, root, "customer_orders"), window)
+    return sg.first_order_journeys(first, active_sessions(spark, root, window), _searches(spark, root, window))
+
+
+def demand_by_category(
+    spark, root, window: AnalysisWindow = DEFAULT_WINDOW, country_id: int = DEFAULT_COUNTRY_ID, verticals=GROCERY_LINES
+) -> DataFrame:
+    """What the interested non-buyers look for in the grocery verticals, by catalogue category."""
+    rows = cohort_searches(spark, root, window).where(F.col("vertical").isin(*verticals) & F.col("search").isNotNull())
+    terms = rows.select("user_id", clean_text("search").alias("term")).where(F.col("term") != "")
+    products = catalog_prepare(catalog_scan(read_input(spark, root, "products"), country_id))
+    return dm.demand_by_category(terms, products.select(clean_text("product_name").alias("text"), "category"))
+
+
 def _cohort_search_rows(spark, root, window: AnalysisWindow) -> DataFrame:
     return cohort_searches_from(spark, root, stored_segments(spark, root, window), window)
 

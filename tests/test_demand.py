@@ -118,6 +118,73 @@ def test_cohort_study(spark, scale):
     assert sorted(map(str, extract.collect())) == sorted(map(str, marketplace.cohort_searches(spark, root).collect()))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_demand_by_category(spark, scale):
+    root = sf(scale)
+    rows = marketplace.cohort_searches(spark, root).where(F.col("vertical").isin(*GROCERY_LINES) & F.col("search").isNotNull())
+    searches = [(r.user_id, frozenset(r.term.split())) for r in rows.withColumn("term", clean_text("search")).collect() if r.term]
+    products = product_model.catalog_prepare(spark, root).withColumn("text", clean_text("product_name")).collect()
+    names = {(frozenset(r.text.split()), r.category) for r in products}
+    paths = defaultdict(set)
+    for words in {words for _, words in searches}:
+        for name, category in names:
+            if words <= name:
+                levels = category.split(" > ")
+                paths[words].update(" > ".join(levels[:n]) for n in range(1, len(levels) + 1))
+    counts, users = Counter(), defaultdict(set)
+    for user, words in searches:
+        for path in paths[words]:
+            counts[path] += 1
+            users[path].add(user)
+    expected = {(path, len(path.split(" > ")), n, len(users[path])) for path, n in counts.items()}
+    assert distinct_rows(marketplace.demand_by_category(spark, root)) == expected
+    assert expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_transaction_check(spark, scale):
+    root = sf(scale)
+    window = AnalysisWindow()
+    tracked, ordered = set(), set()
+    for r in read_input(spark, root, "funnel").collect():
+        if window.start <= r.date <= window.end and (r.transaction_dummy or 0) > 0 and r.user_id not in (None, "0", "NOT_SET", "not_yet"):
+            tracked.add((r.date, r.vertical, r.user_id))
+    for r in read_input(spark, root, "customer_orders").collect():
+        day = r.ordered_at.date()
+        if window.start <= day <= window.end and r.business_type_id not in (None, 0, 9, 10, 11, 13):
+            counters = {c.removeprefix("nro_order_confirmed_"): n for c, n in r.asDict().items() if c.startswith("nro_")}
+            ordered.update((day, line, str(r.user_id)) for line, n in counters.items() if (n or 0) > 0)
+    kinds = [Counter(x[:2] for x in some) for some in (tracked & ordered, tracked - ordered, ordered - tracked)]
+    expected = {(*group, *(kind[group] for kind in kinds)) for group in {x[:2] for x in tracked | ordered}}
+    assert distinct_rows(marketplace.transaction_check(spark, root)) == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_first_order_journeys(spark, scale):
+    root = sf(scale)
+    grocery = [f"nro_order_confirmed_{line}" for line in GROCERY_LINES]
+    first = {}
+    for r in marketplace.window_orders(spark, root).collect():
+        if any((r[c] or 0) > 0 for c in grocery):
+            order = (r.ordered_at, r.order_id, r.business_type_id)
+            first[r.user_id] = min(first.get(r.user_id, order), order)
+    new = {r.user_id for r in marketplace.order_history(spark, root).collect() if r.has_qc == 1 and r.had_qc == 0}
+    sessions, searches = defaultdict(set), defaultdict(list)
+    for r in marketplace.active_sessions(spark, root).collect():
+        sessions[r.user_id].add((r.date, r.visitor_id, r.visit_id, r.platform))
+    for r in marketplace.unified_searches(spark, root).withColumn("term", clean_text("search")).collect():
+        searches[r.user_id].append((r.date, r.term))
+    expected = set()
+    for user in new:
+        at, order_id, kind = first[user]
+        visits = [s for s in sessions[str(user)] if s[0] <= at.date()]
+        terms = [term for day, term in searches[str(user)] if day <= at.date()]
+        day = min((s[0] for s in visits), default=None)
+        expected.add((user, order_id, at, kind, day, len(visits), len(terms), tuple(sorted({t for t in terms if t}))))
+    assert distinct_rows(marketplace.first_order_journeys(spark, root)) == expected
+    assert expected
+
+
 def test_a_busy_account_is_split_over_tasks(spark, scratch, monkeypatch):
     """One made-up account of the cohort makes nearly all searches."""
     settings = {
