@@ -20,7 +20,7 @@ from shopsight.sources.tables import read_input
 from shopsight.streaming.jobs import ORDER_FLAG_SCHEMA
 from shopsight.streaming.store import KeyedStore
 
-DAYS_AT_ONCE = 180
+DAYS_AT_ONCE = 365
 
 
 class OrderFlagStore:
@@ -46,7 +46,8 @@ class OrderFlagStore:
         changed = [r.date for r in counts.join(seen, ["date", "n_orders"], "left_anti").orderBy("date").collect()]
         for days in batched(changed, days_at_once):
             self.merge(orders.where(F.col("date").isin(*days)))
-            self.days.upsert(counts.where(F.col("date").isin(*days)))
+        if changed:
+            self.days.upsert(counts.where(F.col("date").isin(*changed)))
         return changed
 
     def read(self, spark: SparkSession) -> DataFrame:
