@@ -42,6 +42,12 @@ def _has_all() -> F.Column:
     return F.size(F.array_except("wanted", "held")) == 0
 
 
+def answering_texts(terms: DataFrame, listed: DataFrame, term: str = "term") -> DataFrame:
+    """Each distinct term with every text that has all its words, looked up under the rarest; ``listed`` holds ``word, held``."""
+    known = _looked_up(terms, listed, term).where(F.size("unknown_words") == 0)
+    return known.join(listed, "word").where(_has_all()).drop("word", "wanted", "unknown_words")
+
+
 def unanswered(terms: DataFrame, texts: DataFrame, term: str = "term", text: str = "text") -> DataFrame:
     """Rows of terms whose words no single text holds, with those of their words that no text holds at all.
 

@@ -12,13 +12,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.config import DEFAULT_COUNTRY_ID, DEFAULT_WINDOW, AnalysisWindow
+from shopsight.config import DEFAULT_COUNTRY_ID, DEFAULT_WINDOW, GROCERY_LINES, AnalysisWindow
 from shopsight.functions.text import clean_text as clean_expr
 from shopsight.functions.text import tokens
 from shopsight.functions.vectors import STAND_IN_DIM, is_zero
 from shopsight.operators import catalog as cat
 from shopsight.operators import embeddings as emb
 from shopsight.operators import neighbours as nb
+from shopsight.operators.corrections import search_corrections as _corrections
 from shopsight.operators.index import SimilarityIndex
 from shopsight.operators.quality import column_profile
 from shopsight.operators.subword_model import train_subword_vectors as _train_subwords
@@ -433,6 +434,16 @@ def probe_neighbours(
     ).unionByName(near)
 
 
+def search_corrections(
+    spark, root, window: AnalysisWindow = DEFAULT_WINDOW, country_id: int = DEFAULT_COUNTRY_ID, verticals=GROCERY_LINES
+) -> DataFrame:
+    """Did you mean: the catalogue's spelling of grocery search terms with unknown words."""
+    rows = marketplace.unified_searches(spark, root, window).where(F.col("vertical").isin(*verticals) & F.col("search").isNotNull())
+    terms = rows.groupBy(clean_expr("search").alias("term")).agg(F.count("*").alias("n_searches")).where(F.col("term") != "")
+    texts = cat.corpus(catalog_prepare(spark, root, country_id))
+    return _corrections(terms, texts, stager(spark, "search_corrections"))
+
+
 def _cohort_search_vectors(spark, root, window, words: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
     """The stored searches of the interested non-buyers, and a vector for each distinct text."""
     stage = stager(spark, job)
