@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.config import DEFAULT_COUNTRY_ID, DEFAULT_WINDOW, GROCERY_LINES, AnalysisWindow
-from shopsight.functions.text import clean_text
+from shopsight.functions import text as tx
+from shopsight.operators import catalog as cat
 from shopsight.operators import demand as dm
 from shopsight.operators import funnel as fn
 from shopsight.operators import orders as od
 from shopsight.operators import searches as sr
 from shopsight.operators import segments as sg
-from shopsight.operators.catalog import catalog_prepare, catalog_scan, corpus
 from shopsight.sources.storage import data_store, read_stored, replace_table
 from shopsight.sources.tables import read_input
 
@@ -210,9 +210,9 @@ def demand_by_category(
 ) -> DataFrame:
     """What the interested non-buyers look for in the grocery verticals, by catalogue category."""
     rows = cohort_searches(spark, root, window).where(F.col("vertical").isin(*verticals) & F.col("search").isNotNull())
-    terms = rows.select("user_id", clean_text("search").alias("term")).where(F.col("term") != "")
-    products = catalog_prepare(catalog_scan(read_input(spark, root, "products"), country_id))
-    return dm.demand_by_category(terms, products.select(clean_text("product_name").alias("text"), "category"))
+    terms = rows.select("user_id", tx.clean_text("search").alias("term")).where(F.col("term") != "")
+    products = cat.catalog_prepare(cat.catalog_scan(read_input(spark, root, "products"), country_id))
+    return dm.demand_by_category(terms, products.select(tx.clean_text("product_name").alias("text"), "category"))
 
 
 def _cohort_search_rows(spark, root, window: AnalysisWindow) -> DataFrame:
@@ -225,7 +225,7 @@ def catalog_gaps(
     """Grocery terms of the interested non-buyers that no catalogue product answers."""
     terms = cohort_search_terms(spark, root, window).where(F.col("vertical").isin(*verticals))
     replace_table(terms, data_store(spark, root), "grocery_terms")
-    names = corpus(catalog_prepare(catalog_scan(read_input(spark, root, "products"), country_id)))
+    names = cat.corpus(cat.catalog_prepare(cat.catalog_scan(read_input(spark, root, "products"), country_id)))
     gaps = dm.unanswered(read_stored(spark, data_store(spark, root), "grocery_terms"), names)
     return gaps.select("vertical", "term", "n_searches", "n_users", "unknown_words")
 
