@@ -210,9 +210,16 @@ def demand_by_category(
 ) -> DataFrame:
     """What the interested non-buyers look for in the grocery verticals, by catalogue category."""
     rows = cohort_searches(spark, root, window).where(F.col("vertical").isin(*verticals) & F.col("search").isNotNull())
-    terms = rows.select("user_id", tx.clean_text("search").alias("term")).where(F.col("term") != "")
+    replace_table(rows.select("user_id", tx.clean_text("search").alias("term")), data_store(spark, root), "searched_terms")
+    terms = read_stored(spark, data_store(spark, root), "searched_terms").where(F.col("term") != "")
+    return dm.demand_by_category(terms, _catalog_texts(spark, root, country_id))
+
+
+def _catalog_texts(spark, root, country_id: int) -> DataFrame:
+    """Cleaned name and category of every catalogue row, stored, as several steps look words up in them."""
     products = cat.catalog_prepare(cat.catalog_scan(read_input(spark, root, "products"), country_id))
-    return dm.demand_by_category(terms, products.select(tx.clean_text("product_name").alias("text"), "category"))
+    replace_table(products.select(tx.clean_text("product_name").alias("text"), "category"), data_store(spark, root), "catalog_texts")
+    return read_stored(spark, data_store(spark, root), "catalog_texts")
 
 
 def _cohort_search_rows(spark, root, window: AnalysisWindow) -> DataFrame:
@@ -225,8 +232,7 @@ def catalog_gaps(
     """Grocery terms of the interested non-buyers that no catalogue product answers."""
     terms = cohort_search_terms(spark, root, window).where(F.col("vertical").isin(*verticals))
     replace_table(terms, data_store(spark, root), "grocery_terms")
-    names = cat.corpus(cat.catalog_prepare(cat.catalog_scan(read_input(spark, root, "products"), country_id)))
-    gaps = dm.unanswered(read_stored(spark, data_store(spark, root), "grocery_terms"), names)
+    gaps = dm.unanswered(read_stored(spark, data_store(spark, root), "grocery_terms"), _catalog_texts(spark, root, country_id))
     return gaps.select("vertical", "term", "n_searches", "n_users", "unknown_words")
 
 
