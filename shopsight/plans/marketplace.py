@@ -11,6 +11,7 @@ from shopsight.operators import catalog as cat
 from shopsight.operators import demand as dm
 from shopsight.operators import funnel as fn
 from shopsight.operators import orders as od
+from shopsight.operators import propensity
 from shopsight.operators import searches as sr
 from shopsight.operators import segments as sg
 from shopsight.sources.storage import data_store, read_stored, replace_table
@@ -261,3 +262,20 @@ def segment_transitions(
 ) -> DataFrame:
     """How accounts move between segments from one window to the next."""
     return sg.segment_transitions(user_segments(spark, root, first), user_segments(spark, root, second))
+
+
+def likely_buyers(spark, root, earlier: AnalysisWindow = SEPTEMBER_2022, current: AnalysisWindow = OCTOBER_2022) -> DataFrame:
+    """Chance that each interested non-buyer of the current window orders groceries in the next one.
+
+    Learned from the cohort of the earlier window and its orders in the current one. Both windows should be
+    equally long. The earlier cohort is stored, as the model passes over it many times.
+    """
+    funnel, orders = read_input(spark, root, "funnel"), read_input(spark, root, "customer_orders")
+
+    def cohort(window: AnalysisWindow) -> DataFrame:
+        accounts = cohort_users(spark, root, window)
+        return propensity.described(accounts, funnel, _searches(spark, root, window), orders, window)
+
+    store = data_store(spark, root)
+    replace_table(propensity.with_outcome(cohort(earlier), orders, current), store, "earlier_non_buyers")
+    return propensity.chance_to_buy(read_stored(spark, store, "earlier_non_buyers"), cohort(current))
