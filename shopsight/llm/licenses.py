@@ -6,6 +6,9 @@ in the passage and once in the notice are anchors, the longest run of anchors th
 is kept, and the gaps between them are aligned in the same way. A gap without anchors gets a longest
 common subsequence. The share of the notice's words that end up aligned is its coverage.
 
+Naming a license in full counts as a notice ("uses the MIT License"), and so does a field ("license: MIT").
+A bare "MIT" does not, as it also names a university.
+
 Whole texts are read, one at a time, without a shuffle. All notices of a text are reported, and the best
 of them: the one with the highest coverage, of equally covered ones the longer one, then the first by
 name. Defined results: null, empty and unlicensed texts have no notices, a null license and coverage 0;
@@ -29,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from shopsight.sources.tables import input_path
 
-#: Names that follow "licensed under" and the like, by SPDX identifier. Other words may stand between.
+#: What licenses are called, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "GNU Affero General Public License v3", "AGPL version 3", "AGPL v3", "AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0", "Apache-2.0"],
@@ -42,7 +45,7 @@ NAMES = {
     "GPL-3.0": ["the GNU General Public License, version 3", "GNU General Public License v3", "GPL version 3", "GPL v3", "GPLv3"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPL version 2.1", "LGPL v2.1", "LGPLv2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3", "LGPL version 3", "LGPL v3", "LGPLv3"],
-    "MIT": ["the MIT License", "MIT"],
+    "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
 }
 VERBS = ("This work is licensed", "Licensed", "Released", "Distributed", "Available", "Published", "Provided")
@@ -63,11 +66,12 @@ HEADERS = {
 #: Full texts by SPDX identifier, without the parts that copies often lack or change.
 TEXTS = Path(__file__).parent / "license_texts"
 MIN_COVERAGE = 0.9
-#: A passage may hold so many other words, or as many as the notice has if that is more.
-OTHERS = 8
-#: Notices under five words say little; between their words only so many others may stand.
-SHORT, OTHERS_IN_SHORT = 5, 2
-WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: A passage may hold as many other words as the notice has. Notices under so many words must be there in
+#: full, version number included, with one other word for every five.
+SHORT, WORDS_PER_OTHER = 20, 5
+#: A field that names the license, as in a package description, is a word of its own.
+FIELD = re.compile(r"""\blicen[cs]e["']?\s*[:=]""")
+WORD = re.compile(r"license:|[^\W_]+(?:[.-][^\W_]+)*")
 
 
 class Notice(NamedTuple):
@@ -79,11 +83,18 @@ class Notice(NamedTuple):
     longest: int
 
 
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall(FIELD.sub(" license: ", (text or "").lower()))
+
+
 def customary_notices() -> dict[str, list[str]]:
     """Short notices in several wordings, file headers and full texts, by SPDX identifier."""
     notices = defaultdict(list)
     for name, called in NAMES.items():
-        notices[name] += [f"{verb} under {words}" for verb in VERBS for words in called] + [f"SPDX-License-Identifier: {name}"]
+        notices[name] += [f"{verb} under {words}" for verb in VERBS for words in called]
+        notices[name] += [f"SPDX-License-Identifier: {name}", f"License: {name}", f"Licensed under {name}"]
+        for words in called:
+            notices[name] += [words.removeprefix("the ")] if "License" in words else [f"{words} License", f"License: {words}"]
     for name, header in HEADERS.items():
         notices[name].append(header)
     for path in TEXTS.glob("*.txt"):
@@ -170,20 +181,30 @@ def reached(text: Iterable[str], notice: list[str], enough: int) -> tuple[int, i
 
 
 def passages(text: list[str], notice: Notice) -> Iterator[tuple[int, int]]:
-    """Start and end of the stretches that hold the notice, from left to right and without overlap."""
+    """Start and end of the stretches that hold the notice, from left to right and without overlap.
+
+    Words that lie too far apart are passed over at once: a stretch that ends later also starts later.
+    """
     words, back, start = notice.words, notice.words[::-1], 0
+
+    def ahead(first: int, end: int = len(text)) -> Iterator[str]:
+        return map(text.__getitem__, range(first, min(end, len(text))))
+
+    def behind(end: int, first: int) -> Iterator[str]:
+        return map(text.__getitem__, range(end - 1, max(start, first) - 1, -1))
+
     while True:
-        most, n = reached(text[start:], words, notice.needed)
+        most, n = reached(ahead(start), words, notice.needed)
         if most < notice.needed:
             return
-        first = start + n - reached(reversed(text[start : start + n]), back, most)[1]
-        if start + n - first > notice.longest:
-            start = first + 1
+        end = start + n
+        most, n = reached(behind(end, end - notice.longest), back, notice.needed)
+        if most < notice.needed:
+            start = end + 1 - notice.longest
             continue
-        most, n = reached(text[first : first + notice.longest], words, len(words))
-        end = first + n
-        _, n = reached(reversed(text[max(start, end - notice.longest) : end]), back, len(words))
-        yield end - n, end
+        first = end - n
+        end = first + reached(ahead(first, first + notice.longest), words, len(words))[1]
+        yield end - reached(behind(end, end - notice.longest), back, len(words))[1], end
         start = end
 
 
@@ -191,7 +212,7 @@ class Scanner:
     """Finds notices, given as wordings by license; the customary ones by default."""
 
     def __init__(self, notices: dict[str, list[str]] | None = None):
-        self.notices = [self._notice(name, WORD.findall(text.lower())) for name, texts in sorted((notices or customary_notices()).items()) for text in texts]
+        self.notices = [self._notice(name, words_of(text)) for name, texts in sorted((notices or customary_notices()).items()) for text in texts]
         used = Counter(w for notice in self.notices for w in notice.counts)
         #: Notices by their rarest words; a text with none of a notice's lacks too many of its words.
         self.by_word: dict[str, list[int]] = defaultdict(list)
@@ -206,15 +227,16 @@ class Scanner:
     @staticmethod
     def _notice(name: str, words: list[str]) -> Notice:
         size = len(words)
-        others = max(OTHERS, size) if size >= SHORT else OTHERS_IN_SHORT
-        return Notice(name, words, Counter(words), math.ceil(round(MIN_COVERAGE * size, 6)), size + others)
+        if size < SHORT:
+            return Notice(name, words, Counter(words), size, size + size // WORDS_PER_OTHER)
+        return Notice(name, words, Counter(words), math.ceil(round(MIN_COVERAGE * size, 6)), 2 * size)
 
     def found(self, text: str | None) -> list[tuple[Notice, list[int]]]:
         """All notices in a text, in its order, each with the places of its aligned words.
 
         One whose words nearly all belong to larger ones is a part or a lesser match of them and left out.
         """
-        words = WORD.findall((text or "").lower())
+        words = words_of(text)
         there = set(words)
         result = []
         for k in sorted({k for word in there & self.by_word.keys() for k in self.by_word[word]}):

@@ -171,13 +171,39 @@ def test_full_license_texts_are_known_by_name(name):
         ("Distributed under the terms of the GNU Lesser General Public License, version 3", "LGPL-3.0"),
         ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
         (licenses.HEADERS["GPL-2.0"], "GPL-2.0"),
+        ("This project uses the MIT license", "MIT"),
+        ("License: MIT", "MIT"),
+        ("MIT License\n\nimport os", "MIT"),
+        ('{"name": "shop", "license": "Apache-2.0"}', "Apache-2.0"),
         ("He came with a license to the MIT and was released under bail", None),
+        ("The film was released in 1999 under the direction of an MIT graduate with a license", None),
+        ("Courses are available under MIT and Harvard names", None),
+        ("He lost his license. MIT said nothing.", None),
     ],
 )
 def test_short_notices_have_several_wordings(text, name):
     assert licenses.Scanner().scan(text)[0] == name
 
 
+def test_scattered_notice_words_are_read_about_once():
+    """The made-up text holds the words of one notice over and over, too far apart to be one."""
+
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, at):
+            self.reads += 1
+            return super().__getitem__(at)
+
+    notice = next(n for n in licenses.Scanner().notices if n.words == ["released", "under", "the", "mit", "license"])
+    reads = []
+    for size in (500, 1000):
+        text = Counted(w for word in notice.words * size for w in [word, *["other"] * 20])
+        assert list(licenses.passages(text, notice)) == []
+        reads.append(text.reads / len(text))
+    assert reads[1] < 1.1 * reads[0] < 3
+
+
 def test_every_notice_of_a_document_is_reported(spark):
     text = "Code: licensed under the Apache License, Version 2.0. Pictures: licensed under CC BY-NC 4.0."
     rows = licenses.scanned(spark.createDataFrame([(1, text), (2, None), (3, "No notice.")], "doc_id long, text string")).collect()
