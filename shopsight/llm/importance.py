@@ -6,9 +6,10 @@ plus Gumbel noise keyed by its id, ranks it; taking the greatest ranks draws doc
 replacement in proportion to their importance.
 
 The raw model counts every document; the target model counts at most MAX_TARGET labelled ones. Exactly
-the given share of documents is taken, by counting narrow ranges of the ranking and sorting only the
-range at the border. Defined results: null and empty texts have a ratio of 0; equal ids get equal noise
-and rows that tie at the border are taken in id order; an empty table stays empty.
+the given share of documents is taken: ranges of the ranking are counted, then the one at the border is
+divided further, so the whole is never sorted. Defined results: null and empty texts have a ratio of 0;
+very long texts are read whole; equal ids get equal noise, and of rows that tie at the border any may be
+taken; an empty table stays empty; other columns than id and text are left out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,8 @@ MAX_TARGET = 50_000
 #: Share of documents that are taken; below the share of good ones among the labelled.
 TAKEN = 0.85
 SEED = 11
-RANGES_PER_UNIT = 1024
+#: Ranges of the ranking that are counted at once, and rows that are sorted at once.
+RANGES = 1024
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -71,21 +73,41 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(score, schema)
 
 
+def last_taken(rows: DataFrame, column: str, wanted: int) -> tuple[float, int]:
+    """The wanted-th greatest value of a column, and how many rows with that very value are among the wanted.
+
+    Each pass counts rows in at most RANGES ranges and goes on in the one at the border, so no task and no
+    collected result grows with the rows.
+    """
+    while True:
+        low, high, n = rows.agg(F.min(column), F.max(column), F.count("*")).first()
+        if low == high:
+            return low, wanted
+        if n <= RANGES:
+            values = sorted((row[0] for row in rows.select(column).collect()), reverse=True)
+            return values[wanted - 1], wanted - sum(v > values[wanted - 1] for v in values)
+        part = F.least(F.floor((F.col(column) - F.lit(low)) / float(high - low) * RANGES), F.lit(RANGES - 1))
+        bounds = F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high")
+        for border in rows.groupBy(part.alias("part")).agg(*bounds).orderBy(F.desc("part")).collect():
+            if wanted <= border.n:
+                break
+            wanted -= border.n
+        rows = rows.where(F.col(column).between(F.lit(border.low), F.lit(border.high)))
+
+
 def resampled(scores: DataFrame, share: float = TAKEN) -> DataFrame:
     """scores with ``rank_key`` and ``kept``, true for exactly the share with the greatest keys."""
     uniform = (F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scores = scores.withColumn("rank_key", F.col("log_ratio") - F.log(-F.log(uniform)))
-    scores = stored(scores.withColumn("range", F.floor(F.col("rank_key") * RANGES_PER_UNIT)), "importance")
+    scores = stored(scores.withColumn("_row", F.monotonically_increasing_id()), "importance")
     wanted = round(scores.count() * share)
-    above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = scores.groupBy("range").count().withColumn("above", F.coalesce(F.sum("count").over(above), F.lit(0)))
-    border = ranges.where((F.col("above") <= wanted) & (F.col("above") + F.col("count") > wanted)).first()
-    if border is None:
-        return scores.withColumn("kept", F.lit(wanted > 0)).drop("range")
-    order = Window.orderBy(F.desc("rank_key"), "id")
-    at_border = scores.where(F.col("range") == border["range"]).withColumn("kept", F.row_number().over(order) <= wanted - border["above"])
-    others = scores.where(F.col("range") != border["range"]).withColumn("kept", F.col("range") > border["range"])
-    return others.unionByName(at_border).drop("range")
+    if not wanted:
+        return scores.withColumn("kept", F.lit(False)).drop("_row")
+    key, of_them = last_taken(scores, "rank_key", wanted)
+    tied = scores.where(F.col("rank_key") == F.lit(key))
+    row, _ = last_taken(tied, "_row", of_them)
+    kept = (F.col("rank_key") > F.lit(key)) | ((F.col("rank_key") == F.lit(key)) & (F.col("_row") >= F.lit(row)))
+    return scores.withColumn("kept", kept).drop("_row")
 
 
 def resample_documents(spark: SparkSession, root: str) -> DataFrame:
