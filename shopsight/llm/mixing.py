@@ -9,8 +9,9 @@ documents of the block at the border.
 
 Token counts are words. Defined results: null texts count no tokens, null sources form one source with
 the empty name, rows that repeat an id are taken together, an empty table stays empty, and extra
-columns pass through. Sums are taken over blocks of about a thousand documents and only the border
-blocks are sorted, so a source with a third of all rows is no single task. The table of sources, one
+columns pass through; a very long text counts like many short ones. There are about as many blocks as a
+block has documents. Only the blocks' sums and the documents of one border block for each source are
+sorted, so what one task sorts grows with the square root of the documents. The table of sources, one
 row each, is held by the driver.
 """
 
@@ -26,7 +27,6 @@ from shopsight.llm.scratch import stored
 from shopsight.sources.tables import input_path
 
 MAX_REPEATS = 2.0
-DOCS_PER_BLOCK = 1000
 SEED = 17
 
 
@@ -72,7 +72,7 @@ def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str =
         F.struct("*").alias("row"), name.alias("name"), F.size(words(docs[text])).cast("long").alias("n_tokens"), _order(docs[id]).alias("key")
     )
     sizes = stored(measured.select("name", "n_tokens", "key"), "source-sizes")
-    blocks = max(1, sizes.count() // DOCS_PER_BLOCK)
+    blocks = max(1, math.isqrt(sizes.count()))
 
     def block(key: Column) -> Column:
         return F.pmod(key, F.lit(blocks))
