@@ -8,7 +8,8 @@ digests. All other rows are certainly unique and pass straight through.
 Of equal texts the one with the most characters stays, then the one with the smallest id (a null id
 is the smallest). Defined results: null texts equal empty ones and each other; rows that repeat the
 id and length of the row that stays are marked as kept by :func:`marked` but leave a single row in
-:func:`without_copies`; extra columns pass through the latter untouched. Groups are summed up before
+:func:`without_copies`; very long texts are digested whole; an empty table stays empty; extra columns
+pass through the latter untouched. Groups are summed up before
 the shuffle and joined back from a stored table, so a text that fills a third of the corpus is split
 over many tasks.
 """

@@ -12,7 +12,7 @@ A bare "MIT" does not, as it also names a university.
 Whole texts are read, one at a time, without a shuffle. All notices of a text are reported, and the best
 of them: the one with the highest coverage, of equally covered ones the longer one, then the first by
 name. Defined results: null, empty and unlicensed texts have no notices, a null license and coverage 0;
-repeated rows are scanned one by one.
+repeated rows are scanned one by one; an empty table stays empty; other columns are left out.
 """
 
 from __future__ import annotations

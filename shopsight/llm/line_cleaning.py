@@ -15,7 +15,8 @@ inside passages of eight words that the document repeats. Everything is built fr
 functions on one row at a time, so a hot source or a very long text needs no shuffle.
 
 Defined results: a null text counts as an empty one and fails the word count; repeated rows and ties
-are judged one by one; extra columns, of any name, pass through ``clean_documents`` untouched.
+are judged one by one; an empty table stays empty; extra columns, of any name, pass through
+``clean_documents`` untouched.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ consecutive offsets. No document moves, none is padded, and only the very last s
 
 The stored ids are the only thing that the second pass reads, so lost executors can't change the cuts.
 Defined results: a null or empty text is its separator alone; repeated rows are packed each on its
-own; an empty table gives no pieces; other columns are ignored.
+own; a very long text spans as many sequences as it fills; an empty table gives no pieces; other columns
+are ignored.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ built and moved only for the pairs that can still be linked.
 
 The order affects speed only. Defined results: a document without words has no shingles and is linked
 with nothing; one with fewer words than a shingle has its whole text as its shingle; null texts are
-empty; repeated rows and ties are copies; extra columns are ignored. Links of a hot list are split
+empty; repeated rows and ties are copies; very long texts are compared whole; an empty table stays empty;
+extra columns are ignored. Links of a hot list are split
 over tasks by joins on stored tables.
 """
 

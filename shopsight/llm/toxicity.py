@@ -9,7 +9,8 @@ trees, one for an isotonic regression that turns the trees' margin into a probab
 
 At most MAX_LABELLED rows train the model, a bound on the training's time and memory; every document
 is scored over its whole text. Defined results: null and empty texts have zero features and still get
-a score; without labels of both kinds in each part every score is the share of toxic labels, or 0.
+a score; without labels of both kinds in each part every score is the share of toxic labels, or 0;
+repeated rows are scored one by one; an empty table stays empty; extra columns are ignored.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ at byte ``(s % per_shard) * stride`` of shard ``s // per_shard``, and a reader c
 
 Spark's own writer stores the shards, so a failed or repeated task leaves no partial file. A shard has
 a fixed size, and a hot source or a very long text only adds sequences. The last sequence is filled up
-with a padding id. An empty table writes no shard. Null texts are packed as empty ones.
+with a padding id. An empty table writes no shard. Null texts are packed as empty ones,
+repeated rows each on their own, and other columns are ignored.
 """
 
 from __future__ import annotations

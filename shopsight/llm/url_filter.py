@@ -8,7 +8,8 @@ removes the false positives; the other URLs, nearly all of them, never shuffle.
 The canonical form drops the scheme, a leading ``www.``, the default port, query, fragment and
 trailing slashes, and lower-cases the host. Defined results: a null URL or one without ``://`` has
 an empty host and path, fits no rule and is allowed; repeated rows are judged one by one; a null or
-repeated entry of the list changes nothing; extra columns pass through.
+repeated entry of the list changes nothing; of equally long rules the one given last decides; long URLs
+are compared whole; an empty table stays empty, an empty list blocks nothing; extra columns pass through.
 """
 
 from __future__ import annotations

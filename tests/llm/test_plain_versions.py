@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shopsight.llm import importance, mixing, packing, toxicity, url_filter
+from shopsight.llm import importance, licenses, mixing, packing, toxicity, training_order, url_filter
 from shopsight.llm.labelled import held_out
 from shopsight.llm.tokens import word_vocabulary
 
@@ -137,6 +137,22 @@ def test_pieces_hold_every_token_once(spark):
         assert ends[-1] == 2048 or sequence == max(sequences)
 
 
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    urls = spark.createDataFrame([], "url string")
+    ids = docs.withColumnRenamed("doc_id", "id")
+    results = [
+        url_filter.filtered(urls, [], urls),
+        toxicity.scored(docs, labels),
+        licenses.scanned(docs),
+        packing.piece_checksums(docs, word_vocabulary()),
+        training_order.write_shards(docs, word_vocabulary(), str(tmp_path / "shards")),
+        importance.resampled(importance.log_ratios(ids, ids)),
+    ]
+    assert [rows.count() for rows in results] == [0] * 6
+
+
 def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     rng = random.Random(8)
     clean = [prose(rng, 12) for _ in range(40)]
