@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, folder of the tables)`` and works on all that the stage before it
 kept: line cleaning, exact copies, nearly equal documents, the mix of sources, packing.
+
+Null and empty texts leave with the first stage, and documents without a source form one source. Very long
+texts are worked on whole. Of repeated rows and equal texts one stays. Extra columns, of any name, stay up to
+packing. An empty table gives no pieces.
 """
 
 from __future__ import annotations
