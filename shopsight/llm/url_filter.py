@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm import bloom
+from shopsight.llm.scratch import stored
 
 BITS_PER_KEY = 12
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -73,6 +74,8 @@ def filtered(pages: DataFrame, rules: Sequence[Rule], blocked_urls: DataFrame, u
     """
     listed = blocked_urls.select(F.col(blocked_urls.columns[0]).alias("url")).where(F.col("url").contains("://"))
     listed = listed.select(canonical(host_of(F.col("url")), path_of(F.col("url"))).alias("address")).distinct()
+    # Stored, so that no aggregation precedes the join and a frequent address can be split over tasks.
+    listed = stored(listed, "listed-addresses")
     hashes = listed.select(F.xxhash64("address").alias("hash"))
     blocks = bloom.blocks_for(listed.count(), BITS_PER_KEY)
 
