@@ -52,6 +52,7 @@ SEARCHED_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), ("
 
 
 COMPACT_AFTER = 16
+LOG_BYTES_PER_BATCH = 1_000_000_000
 #: Takes the changed rows of a store.
 Refresh = Callable[[DataFrame], None]
 
@@ -147,7 +148,8 @@ def run_unified_searches(spark: SparkSession, root: str, folder: str, window: An
 
 
 def _search_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(SEARCH_LOG_SCHEMA).option("maxFilesPerTrigger", 8).parquet(f"{folder}/search_log")
+    """The log in micro-batches of bounded size. Each costs a pass over all state, so many small files share one."""
+    return spark.readStream.schema(SEARCH_LOG_SCHEMA).option("maxBytesPerTrigger", LOG_BYTES_PER_BATCH).parquet(f"{folder}/search_log")
 
 
 def run_daily_search_volume(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):

@@ -113,3 +113,19 @@ def test_keyed_store_snapshot_and_replays(spark, tmp_path):
     store.upsert(spark.createDataFrame([("b", 3)], schema), 2)
     assert sorted(map(tuple, store.read(spark, schema).collect()), key=str) == [("a", 2), ("b", 3), (None, 5)]
     assert store.pending_batches(spark) == 3
+
+
+def test_many_small_files_of_the_search_log_share_a_batch(spark, scratch):
+    row = spark.createDataFrame([(None, "v", 1, "iOS", "u", "market", "pan")], jobs.SEARCH_LOG_SCHEMA)
+    for _ in range(20):
+        row.write.mode("append").parquet(f"{scratch}/search_log")
+    batches = []
+    query = (
+        jobs._search_log_stream(spark, scratch)
+        .writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
+        .option("checkpointLocation", f"{scratch}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert batches == [20]
