@@ -1,13 +1,8 @@
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA = Path(os.environ["TEST_DATA_DIR"])
-TABLES = ("sessions", "funnel", "nested_searches", "menu_searches", "partner_snapshots", "users", "customer_orders", "products")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,7 +25,3 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def sf(name: str) -> str:
-    return str(DATA / name)

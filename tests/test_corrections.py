@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf
+from helpers import sf
 from shopsight.config import GROCERY_LINES
 from shopsight.functions.text import clean_text
 from shopsight.operators.corrections import changes, replacements

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import sf
+from helpers import sf
 from shopsight.sources.tables import read_input
 from shopsight.streaming import conversion
 

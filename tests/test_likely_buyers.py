@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf
+from helpers import sf
 from shopsight.config import AnalysisWindow
 from shopsight.operators import propensity
 from shopsight.plans import marketplace

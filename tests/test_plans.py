@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf
+from helpers import sf
 from shopsight.plans import marketplace
 
 ROOT = sf("sf0.001")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf
+from helpers import sf
 from shopsight.operators import quality
 from shopsight.operators.word_model import train_word_vectors
 from shopsight.operators.catalog import catalog_sample

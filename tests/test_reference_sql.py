@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import DATA, sf
-from helpers import bag, duck
+from helpers import DATA, bag, duck, sf
 from shopsight.plans import data_quality, marketplace, oracle, product_model
 
 JOBS = {}

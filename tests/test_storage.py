@@ -2,7 +2,7 @@
 
 import collections
 
-from conftest import sf
+from helpers import sf
 from shopsight.plans import marketplace, product_model
 from shopsight.sources.storage import (
     VersionedTable,

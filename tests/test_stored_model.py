@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf
+from helpers import sf
 from shopsight.plans import marketplace
 from shopsight.plans import product_model as pm
 

@@ -8,7 +8,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import TABLES, sf
+from helpers import TABLES, sf
 from shopsight.plans import data_quality, marketplace
 from shopsight.plans.order_upsert import OrderFlagStore, order_flags_upsert
 from shopsight.sources.tables import read_input

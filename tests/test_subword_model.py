@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from conftest import sf
+from helpers import sf
 from shopsight.operators.subword_model import train_subword_vectors
 from shopsight.plans import product_model as pm
 
