@@ -5,9 +5,8 @@ Each ``run_*`` function processes everything available under ``root``
 after new files land, it resumes from its checkpoint. Results live in keyed
 stores (see :mod:`shopsight.streaming.store`) or in an append-only file log.
 
-No watermark is set, so late rows are never dropped; the price is state that
-grows with the number of distinct keys. Deployments that can bound lateness
-should add ``withWatermark`` on the day columns to cap it.
+Late rows are never dropped. Streams are joined by way of stored rows (see
+:mod:`shopsight.streaming.arrivals`), which grow with the input.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from shopsight.operators.searches import SEARCH_LOG_COLUMNS, menu_searches_in_wi
 from shopsight.operators.segments import SEGMENT_COLUMNS, attach_order_history
 from shopsight.sources.storage import run_folder
 from shopsight.sources.tables import read_input
+from shopsight.streaming.arrivals import Arrivals, put_batch
 from shopsight.streaming.sources import read_stream
 from shopsight.streaming.store import KeyedStore
 
@@ -48,6 +48,9 @@ ROLLUP_FLAG_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S),
 VOLUME_SCHEMA = _schema(("date", _D), ("vertical", _S), ("n_searches", _L), ("n_sessions", _L))
 ROLLUP_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), *((f, _I) for f in ROLLUP_FLAGS))
 SEGMENT_SCHEMA = _schema(*((f.name, f.dataType) for f in ROLLUP_SCHEMA), *((f, _I) for f in ORDER_FLAGS), ("segment", _S))
+VISIT_SCHEMA = _schema(
+    ("user_id", _S), ("country", _S), ("vertical", _S), ("visitor_id", _S), ("visit_id", _L), ("platform", _S), ("date", _D)
+)
 SEARCHED_SCHEMA = _schema(("user_id", _S), ("country", _S), ("vertical", _S), ("searched", _I))
 
 
@@ -81,6 +84,33 @@ def _upsert_all(df: DataFrame, store: KeyedStore, checkpoint: str, mode: str = "
     query.awaitTermination()
 
 
+def _for_each_batch(rows: DataFrame, put: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = rows.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _upsert_maxima(
+    rows: DataFrame, maxima: list, schema: T.StructType, store: KeyedStore, checkpoint: str, after: Refresh | None = None
+) -> None:
+    """Keep the greatest values per key of a stream in a keyed store; ``after`` as in :func:`_upsert_all`.
+
+    What is stored is the only state. A repeated batch changes no maximum.
+    """
+    values = [c for c in schema.fieldNames() if c not in store.keys]
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.groupBy(*store.keys).agg(*maxima)
+        if store.pending_batches(spark):
+            known = _with_keys_of(store.read(spark, schema), new, store.keys)
+            new = new.unionByName(known).groupBy(*store.keys).agg(*(F.max(c).alias(c) for c in values))
+        path = _put(store, new, schema, batch_id)
+        if after:
+            after(spark.read.schema(schema).parquet(path))
+
+    _for_each_batch(rows, put, checkpoint)
+
+
 # ---------------------------------------------------------------- headers and orders
 
 
@@ -103,13 +133,8 @@ def run_order_flags(
 ):
     """Four order-history flags per account; maxima, so repeated deliveries count once."""
     store = KeyedStore(f"{folder}/order_flags", ["user_id"])
-    flags = (
-        read_stream(spark, root, "customer_orders")
-        .where(qualifying_order(window))
-        .groupBy("user_id")
-        .agg(*history_flags(window))
-    )
-    _upsert_all(flags, store, f"{folder}/_checkpoints/order_flags", after=after)
+    orders = read_stream(spark, root, "customer_orders").where(qualifying_order(window))
+    _upsert_maxima(orders, history_flags(window), ORDER_FLAG_SCHEMA, store, f"{folder}/_checkpoints/order_flags", after)
     return store.read(spark, ORDER_FLAG_SCHEMA)
 
 
@@ -119,37 +144,41 @@ def run_order_flags(
 def run_unified_searches(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
     """Append every window search to a file log, exactly once per input row.
 
-    Menu searches join the snapshot table as a static side; home-screen
-    searches join the session stream in a stream-stream inner join, so a
-    search may arrive before or after its header. The file sink's own log
-    makes the appends exactly-once across restarts.
+    Menu searches join the snapshot table as a static side. Home-screen searches and session headers are
+    joined as they arrive, so a search may arrive before or after its header.
     """
     snapshots = read_input(spark, root, "partner_snapshots")
     shop_days = snapshots.where(in_window("date", window.start, window.end)).select(
         "shop_id", "date", F.lower("business_name").alias("vertical")
     )
-    menu = menu_searches_in_window(read_stream(spark, root, "menu_searches"), window)
-    menu_part = menu.join(shop_days, ["shop_id", "date"], "left").select(*SEARCH_LOG_COLUMNS)
-    nested_part = nested_search_users(
-        read_stream(spark, root, "nested_searches"), read_stream(spark, root, "sessions"), window
-    ).select(*SEARCH_LOG_COLUMNS)
     log = f"{folder}/search_log"
-    query = (
-        menu_part.unionByName(nested_part)
-        .writeStream.format("parquet")
-        .option("path", log)
-        .option("checkpointLocation", f"{folder}/_checkpoints/search_log")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(SEARCH_LOG_SCHEMA).parquet(log)
+    arrivals = Arrivals(f"{folder}/search_arrivals", SEARCH_LOG_SCHEMA)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        columns = (F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SEARCH_LOG_SCHEMA)
+        return rows.select(F.lit(name).alias("side"), *columns)
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrivals.put(batch, batch_id)
+        nested = arrivals.pairs(
+            spark, "nested", "session", batch_id, lambda searches, headers: nested_search_users(searches.drop("user_id"), headers, window)
+        )
+        rows = arrivals.new(spark, "menu", batch_id).unionByName(nested.select(*SEARCH_LOG_COLUMNS))
+        put_batch(rows, log, batch_id)
+
+    menu = menu_searches_in_window(read_stream(spark, root, "menu_searches"), window).join(shop_days, ["shop_id", "date"], "left")
+    nested = read_stream(spark, root, "nested_searches").where(F.col("search").isNotNull() & in_window("date", window.start, window.end))
+    sessions = read_stream(spark, root, "sessions").where(in_window("date", window.start, window.end)).select(*SESSION_KEY, "user_id")
+    rows = side(menu, "menu").unionByName(side(nested, "nested")).unionByName(side(sessions, "session"))
+    _for_each_batch(rows, put, f"{folder}/_checkpoints/search_arrivals")
+    return spark.read.schema(SEARCH_LOG_SCHEMA).option("recursiveFileLookup", True).parquet(log)
 
 
 def _search_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The log in micro-batches of bounded size. Each costs a pass over all state, so many small files share one."""
-    return spark.readStream.schema(SEARCH_LOG_SCHEMA).option("maxBytesPerTrigger", LOG_BYTES_PER_BATCH).parquet(f"{folder}/search_log")
+    reader = spark.readStream.schema(SEARCH_LOG_SCHEMA).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", LOG_BYTES_PER_BATCH).parquet(f"{folder}/search_log")
 
 
 def run_daily_search_volume(spark: SparkSession, root: str, folder: str, window: AnalysisWindow = DEFAULT_WINDOW):
@@ -187,10 +216,10 @@ def run_funnel_rollup(
 ):
     """Per-account funnel flags and search flag, both only ever rising.
 
-    Flags are streaming maxima over the active funnel rows. The search flag
-    comes from a stream-stream join of active funnel rows with the search log
-    on session and vertical, so either side may arrive first. Whichever changes,
-    the rows concerned are put together again and stored as the rollup.
+    Flags are maxima over the active funnel rows. The search flag comes from a
+    join of active funnel rows with the search log on session and vertical, in
+    which either side may arrive first. Whichever changes, the rows concerned are
+    put together again and stored as the rollup.
     """
     run_unified_searches(spark, root, folder, window)
     flags_store = KeyedStore(f"{folder}/rollup_flags", list(ROLLUP_KEY))
@@ -208,17 +237,24 @@ def run_funnel_rollup(
             after(spark.read.schema(ROLLUP_SCHEMA).parquet(path))
 
     active = active_sessions(read_stream(spark, root, "funnel"), window)
-    flags = active.groupBy(*ROLLUP_KEY).agg(*(F.max(f).alias(f) for f in FUNNEL_FLAGS))
-    _upsert_all(flags, flags_store, f"{folder}/_checkpoints/rollup_flags", after=refresh)
-
-    visits = active_sessions(read_stream(spark, root, "funnel"), window).select(*ROLLUP_KEY, *SESSION_KEY)
-    marks = _search_log_stream(spark, folder).select(*SESSION_KEY, F.col("vertical").alias("_sv"))
-    matched = visits.join(
-        marks,
-        [visits[c] == marks[c] for c in SESSION_KEY] + [visits["vertical"] == marks["_sv"]],
-        "inner",
-    ).select(*(visits[c] for c in ROLLUP_KEY), F.lit(1).alias("searched"))
-    _upsert_all(matched, searched_store, f"{folder}/_checkpoints/rollup_searched", mode="append", after=refresh)
+    maxima = [F.max(f).alias(f) for f in FUNNEL_FLAGS]
+    _upsert_maxima(active, maxima, ROLLUP_FLAG_SCHEMA, flags_store, f"{folder}/_checkpoints/rollup_flags", refresh)
+
+    arrivals = Arrivals(f"{folder}/visit_arrivals", VISIT_SCHEMA)
+
+    def searched_in(visits: DataFrame, marks: DataFrame) -> DataFrame:
+        return visits.join(marks.select(*SESSION_KEY, "vertical").distinct(), [*SESSION_KEY, "vertical"], "left_semi").select(*ROLLUP_KEY)
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        arrivals.put(batch, batch_id)
+        found = arrivals.pairs(batch.sparkSession, "visit", "search", batch_id, searched_in).distinct()
+        path = _put(searched_store, found.withColumn("searched", F.lit(1)), SEARCHED_SCHEMA, batch_id)
+        refresh(batch.sparkSession.read.schema(SEARCHED_SCHEMA).parquet(path))
+
+    visits = active_sessions(read_stream(spark, root, "funnel"), window).select(F.lit("visit").alias("side"), *ROLLUP_KEY, *SESSION_KEY)
+    none = (F.lit(None).cast("string").alias(c) for c in ("user_id", "country"))
+    marks = _search_log_stream(spark, folder).select(F.lit("search").alias("side"), *none, "vertical", *SESSION_KEY)
+    _for_each_batch(visits.unionByName(marks), put, f"{folder}/_checkpoints/visit_arrivals")
     return rollup.read(spark, ROLLUP_SCHEMA)
 
 

@@ -13,6 +13,7 @@ from shopsight.plans import data_quality, marketplace
 from shopsight.plans.order_upsert import OrderFlagStore, order_flags_upsert
 from shopsight.sources.tables import read_input
 from shopsight.streaming import jobs
+from shopsight.streaming.arrivals import put_batch
 
 STREAMED = ("sessions", "funnel", "nested_searches", "menu_searches", "customer_orders")
 
@@ -129,3 +130,18 @@ def test_many_small_files_of_the_search_log_share_a_batch(spark, scratch):
     )
     query.awaitTermination()
     assert batches == [20]
+
+
+def test_segments_keep_no_rows_in_a_state_store(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    jobs.run_user_segments(spark, sf("sf0.001"), folder)
+    checkpoints = os.listdir(f"{folder}/_checkpoints")
+    assert checkpoints
+    assert not [c for c in checkpoints if os.path.exists(f"{folder}/_checkpoints/{c}/state")]
+
+
+def test_a_repeated_batch_is_stored_once(spark, scratch):
+    for _ in range(2):
+        put_batch(spark.range(5), f"{scratch}/log", 0)
+    put_batch(spark.range(3), f"{scratch}/log", 1)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/log").count() == 8
